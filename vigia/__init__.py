@@ -16,3 +16,11 @@ Layout:
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's pandas-UDF code with each task (pickled by value), so
+# executors need no separate install of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
