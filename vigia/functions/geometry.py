@@ -28,7 +28,7 @@ def _ring_sums(ring: str) -> str:
     """SQL giving struct(a2, cx6, cy6) of a ring: twice the signed area and six
     times the signed first moments (shoelace sums)."""
     return (
-        f"aggregate(sequence(0, size({ring}) - 1), named_struct('a2', 0D, 'cx6', 0D, 'cy6', 0D), "
+        f"aggregate(IF(size({ring}) >= 1, sequence(0, size({ring}) - 1), array()), named_struct('a2', 0D, 'cx6', 0D, 'cy6', 0D), "
         f"(acc, i) -> named_struct("
         f"'a2', acc.a2 + ({ring}[i].lon * {ring}[(i + 1) % size({ring})].lat"
         f" - {ring}[(i + 1) % size({ring})].lon * {ring}[i].lat), "
@@ -87,7 +87,7 @@ def bbox_columns(polygons: str = "polygons", pad: float = 0.0) -> list[Column]:
 def _on_ring(ring: str, x: str, y: str) -> str:
     """SQL: the point lies on some edge of the ring (within BOUNDARY_EPS)."""
     a, b = f"{ring}[i]", f"{ring}[i + 1]"
-    return (f"exists(sequence(0, size({ring}) - 2), i -> "
+    return (f"exists(IF(size({ring}) >= 2, sequence(0, size({ring}) - 2), array()), i -> "
             f"abs(({b}.lon - {a}.lon) * ({y} - {a}.lat) - ({b}.lat - {a}.lat) * ({x} - {a}.lon))"
             f" <= {BOUNDARY_EPS} "
             f"AND {x} BETWEEN least({a}.lon, {b}.lon) AND greatest({a}.lon, {b}.lon) "
@@ -97,7 +97,7 @@ def _on_ring(ring: str, x: str, y: str) -> str:
 def _inside_ring(ring: str, x: str, y: str) -> str:
     """SQL: even-odd ray casting (a horizontal ray to +x)."""
     a, b = f"{ring}[i]", f"{ring}[i + 1]"
-    return (f"aggregate(sequence(0, size({ring}) - 2), false, (acc, i) -> acc != "
+    return (f"aggregate(IF(size({ring}) >= 2, sequence(0, size({ring}) - 2), array()), false, (acc, i) -> acc != "
             f"(({a}.lat > {y}) != ({b}.lat > {y}) AND "
             f"{x} < ({b}.lon - {a}.lon) * ({y} - {a}.lat) / ({b}.lat - {a}.lat) + {a}.lon))")
 

@@ -101,3 +101,46 @@ def first_by_order(df: DataFrame, partition: list[str], order: list) -> DataFram
     """The first row of each partition under ``order``."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+# Cell sides (in the points' planar units) tried in turn by nearest_target;
+# the last one exceeds the whole Web Mercator plane, so every point with any
+# target is resolved by then.
+NEAREST_LEVELS_M = (2.0e4, 1.6e5, 1.28e6, 1.0e7, 1.0e8)
+
+
+def nearest_target(points: DataFrame, targets: DataFrame, key: str, target_key: str,
+                   levels: tuple[float, ...] = NEAREST_LEVELS_M) -> DataFrame:
+    """Exact nearest target of every point, with no distance limit and no
+    cross join.
+
+    Points have (key, x, y); targets (target_key, tx, ty).  At each level,
+    points and targets are bucketed into square cells of that side and every
+    point meets the targets of its 3 x 3 block.  A best distance strictly
+    below the side is final, because anything outside the block is at least
+    one side away; the remaining points move to the next, coarser level.
+    Ties go to the lower target key.
+    """
+    out = None
+    pending = points.select(key, "x", "y")
+    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    for i, size in enumerate(levels):
+        tcell = targets.select(target_key, "tx", "ty",
+                               F.floor(F.col("tx") / size).alias("cx"),
+                               F.floor(F.col("ty") / size).alias("cy"))
+        pcell = (pending
+                 .withColumn("cx", F.explode(F.transform(
+                     offsets, lambda d: F.floor(F.col("x") / size) + d)))
+                 .withColumn("cy", F.explode(F.transform(
+                     offsets, lambda d: F.floor(F.col("y") / size) + d))))
+        pairs = pcell.join(bounded_broadcast(tcell), ["cx", "cy"])
+        dist = F.sqrt((F.col("tx") - F.col("x")) ** 2 + (F.col("ty") - F.col("y")) ** 2)
+        best = pairs.groupBy(key).agg(F.min(F.struct(dist.alias("d"), F.col(target_key).alias("t")))
+                                      .alias("b"))
+        last = i == len(levels) - 1
+        done = best if last else best.where(F.col("b.d") < size)
+        done = done.select(key, F.col("b.t").alias(target_key), F.col("b.d").alias("distance"))
+        out = done if out is None else out.unionByName(done)
+        if not last:
+            pending = pending.join(done.select(key), key, "left_anti")
+    return out
