@@ -27,6 +27,33 @@ def region_centroid(regions: DataFrame) -> DataFrame:
         F.col("_c.lon").alias("lon"), F.col("_c.lat").alias("lat"))
 
 
+def municipality_centroids(regions: DataFrame) -> DataFrame:
+    """One planar centroid (codigo_ibge, lon, lat) per municipality code.
+
+    Region rows sharing a code are combined as one region: their centroids
+    are weighted by area, which equals the centroid of the union when the
+    parts do not overlap.
+    """
+    per_row = regions.where(F.col("codigo_ibge").isNotNull()).select(
+        "codigo_ibge", geo.centroid_expr("polygons").alias("c"))
+    area = F.col("c.area")
+    combined = per_row.groupBy("codigo_ibge").agg(
+        F.sum(F.col("c.lon") * area).alias("_mx"), F.sum(F.col("c.lat") * area).alias("_my"),
+        F.sum(area).alias("_a"))
+    return combined.select("codigo_ibge", (F.col("_mx") / F.col("_a")).alias("lon"),
+                           (F.col("_my") / F.col("_a")).alias("lat"))
+
+
+def municipality_bboxes(regions: DataFrame, pad: float = 0.0) -> DataFrame:
+    """One bounding box (codigo_ibge, north, west, south, east) per
+    municipality code, over the outer rings of all its region rows."""
+    per_row = regions.where(F.col("codigo_ibge").isNotNull()).select(
+        "codigo_ibge", *geo.bbox_columns("polygons", pad))
+    return per_row.groupBy("codigo_ibge").agg(
+        F.max("north").alias("north"), F.min("west").alias("west"),
+        F.min("south").alias("south"), F.max("east").alias("east"))
+
+
 def region_bbox(regions: DataFrame, pad: float = 0.0) -> DataFrame:
     """North, west, south, east of each region row, padded by ``pad`` degrees."""
     return regions.select(*[x for x in regions.columns if x != "polygons"],
@@ -71,12 +98,22 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, lon: str = "longitude",
 
 def points_in_regions(points: DataFrame, regions: DataFrame, lon: str = "longitude",
                       lat: str = "latitude") -> DataFrame:
-    """Pairs (point row, region row) with the point inside the region polygon
-    (boundary included, holes excluded).  Regions need ``polygons``."""
-    boxed = regions.select("*", *geo.bbox_columns("polygons"))
-    pairs = points_in_boxes(points, boxed, lon, lat)
-    inside = geo.contains_expr("polygons", lon, lat)
-    return pairs.where(inside).drop("north", "west", "south", "east", "polygons")
+    """Pairs (point row, codigo_ibge) with the point inside the region polygon
+    (boundary included, holes excluded).  ``regions`` has muni_file (unique
+    per region file), codigo_ibge and polygons; region files sharing a code
+    each take part.
+
+    Only (cell, code, box) rows are paired with points; the polygons are
+    attached afterwards from a second broadcast keyed by region row, so a
+    large polygon is shipped once rather than once per cell it touches.
+    """
+    keyed = regions.where(F.col("codigo_ibge").isNotNull()).select(
+        F.col("muni_file").alias("_region"), "codigo_ibge", "polygons")
+    boxes = keyed.select("_region", "codigo_ibge", *geo.bbox_columns("polygons"))
+    pairs = points_in_boxes(points, boxes, lon, lat)
+    shapes = bounded_broadcast(keyed.select("_region", "polygons"))
+    matched = pairs.join(shapes, "_region").where(geo.contains_expr("polygons", lon, lat))
+    return matched.drop("north", "west", "south", "east", "polygons", "_region")
 
 
 def nearest_within(points: DataFrame, targets: DataFrame, max_dist: float) -> DataFrame:

@@ -12,7 +12,7 @@ from vigia.operators import weather as wx
 from vigia.operators.admissions import municipality_states
 from vigia.operators.calendar import DateLike, date_lit, with_calendar
 from vigia.operators.joins import bounded_broadcast
-from vigia.operators.spatial import region_centroid
+from vigia.operators.spatial import municipality_centroids
 from vigia.session import output_dir
 from vigia.sources.regions import municipality_dim, resolve_region_code
 from vigia.sources.sinks import write_state_table
@@ -84,10 +84,9 @@ def station_overlap(spark: SparkSession, tables_dir: str, start: DateLike = PANE
 
 
 def centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Planar centroid per region file, keyed by the resolved municipality code."""
+    """Planar centroid per municipality, keyed by the resolved code."""
     regions = resolve_region_code(read_table(spark, tables_dir, "municipalities"))
-    return region_centroid(regions.where(F.col("codigo_ibge").isNotNull())
-                           .select("codigo_ibge", "polygons"))
+    return municipality_centroids(regions)
 
 
 def stations_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root.
 
-    The session setting ``vigia.output.dir`` overrides the root, so a team
+    The session setting ``spark.vigia.output.dir`` overrides the root, so a team
     can direct job outputs to its warehouse location.
     """
-    root = spark.conf.get("vigia.output.dir", None) or f"{checkpoint_root(spark)}/vigia-output"
+    root = spark.conf.get("spark.vigia.output.dir", None) or f"{checkpoint_root(spark)}/vigia-output"
     return f"{root.rstrip('/')}/{job}/{uuid.uuid4().hex}"

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.codes import file_safe_name
-from vigia.operators.calendar import DateLike, with_calendar
+from vigia.operators.calendar import DateLike, check_range, with_calendar
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
@@ -18,9 +22,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
     (task, partition) pair.  Overwrites are dynamic: only partitions present
     in ``df`` are replaced.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (df.repartition(*partition_by).write.mode(mode)
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -82,3 +85,46 @@ def write_panel(panel: DataFrame, names: DataFrame, disease: str, path: str) ->
     written = panel.sparkSession.read.parquet(path)
     return (written.groupBy("codigo_ibge", "output_name")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
+
+
+def existing_output(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet output at ``path``, or None when nothing was written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def append_daily(spark: SparkSession, build: Callable[[dt.date, dt.date], DataFrame], columns: list[str],
+                 start: DateLike, end: DateLike, path: str, days_per_batch: int = 366,
+                 date_col: str = "date") -> DataFrame:
+    """Append day partitions of ``build(first, last)`` to the output at
+    ``path`` in batches of ``days_per_batch`` days, and return the output.
+
+    A day is finished once the batch holding it is committed (a batch's day
+    partitions are published together at job commit).  A rerun starts after
+    the last finished day; each batch replaces only its own day partitions,
+    so a batch that failed half-way is simply written again.  An existing
+    output whose columns differ from ``columns`` is replaced as a whole by
+    the first batch.
+    """
+    s, e = check_range(start, end)
+    current = existing_output(spark, path)
+    reset = current is not None and sorted(current.columns) != sorted(columns)
+    first = s
+    if current is not None and not reset:
+        last_done = current.agg(F.max(date_col)).first()[0]
+        if last_done is not None and last_done >= s:
+            first = last_done + dt.timedelta(days=1)
+    while first <= e:
+        last = min(e, first + dt.timedelta(days=days_per_batch - 1))
+        batch = build(first, last).select(*columns)
+        writer = batch.repartition(date_col).write.mode("overwrite").partitionBy(date_col)
+        if reset:
+            writer.option("partitionOverwriteMode", "static").parquet(path)
+            reset = False
+        else:
+            writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+        first = last + dt.timedelta(days=1)
+    return read_written(spark, path, columns).where(
+        F.col(date_col).between(F.lit(s), F.lit(e)))
