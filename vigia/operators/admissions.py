@@ -80,15 +80,20 @@ def selected_records(admissions: DataFrame, disease: str | Iterable[str],
     return record_flags(kept)
 
 
-def daily_counts(records: DataFrame, dim: DataFrame) -> DataFrame:
-    """Sparse (codigo_ibge, date) counts of flagged records: only days with records."""
-    partial = (records
-               .where(F.col("munic_res").isNotNull())
-               .groupBy(residence_code(F.col("munic_res")).alias("res_key"), "date")
-               .agg(F.count(F.lit(1)).alias("cases_sum"),
-                    *[F.sum(c).alias(f"{c}_sum") for c in FLAG_COLUMNS]))
+def partial_counts(records: DataFrame) -> DataFrame:
+    """Flagged records collapsed to (res_key, date) partial sums; mergeable:
+    partial rows of several batches add up to the partial of their union."""
+    return (records
+            .where(F.col("munic_res").isNotNull())
+            .groupBy(residence_code(F.col("munic_res")).alias("res_key"), "date")
+            .agg(F.count(F.lit(1)).alias("cases_sum"),
+                 *[F.sum(c).alias(f"{c}_sum") for c in FLAG_COLUMNS]))
+
+
+def finish_counts(partials: DataFrame, dim: DataFrame) -> DataFrame:
+    """Partial (res_key, date) sums -> sparse (codigo_ibge, date) counts."""
     keys = bounded_broadcast(residence_keys(dim))
-    matched = partial.join(keys, "res_key")
+    matched = partials.join(keys, "res_key")
     return (matched.groupBy("codigo_ibge", "date")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in
                    ["cases_sum", "death_sum", *[f"{a}_sum" for a in AGE_COLUMNS],
@@ -97,6 +102,11 @@ def daily_counts(records: DataFrame, dim: DataFrame) -> DataFrame:
             .select("codigo_ibge", "date", *COUNT_COLUMNS))
 
 
+def daily_counts(records: DataFrame, dim: DataFrame) -> DataFrame:
+    """Sparse (codigo_ibge, date) counts of flagged records: only days with records."""
+    return finish_counts(partial_counts(records), dim)
+
+
 def municipality_states(dim: DataFrame) -> DataFrame:
     """One row per municipality code with its state (the first, if several)."""
     return dim.groupBy("codigo_ibge").agg(F.min("abbrev_state").alias("uf"))

@@ -93,3 +93,48 @@ def has_measure(hourly: DataFrame) -> DataFrame:
     for c in fw.HOURLY_MEASURES:
         cond = cond | F.col(c).isNotNull()
     return hourly.where(cond)
+
+
+# Daily measure -> (hourly column, how it combines); means are carried as
+# sum and count so partial results of separate batches merge exactly.
+DAILY_SPEC = {
+    "globalradiation_max": ("rad_glo", "max"), "globalradiation_min": ("rad_glo", "min"),
+    "globalradiation_mea": ("rad_glo", "mean"), "precipitation_sum": ("chuva", "sum"),
+    "temperature_max": ("tem_max", "max"), "temperature_min": ("tem_min", "min"),
+    "temperature_mea": ("tem_ins", "mean"), "humidity_min": ("umd_min", "min"),
+    "humidity_mea": ("umd_ins", "mean"), "wind_mea": ("ven_vel", "mean"),
+    "heatindex_max": ("heat_index", "max"), "heatindex_min": ("heat_index", "min"),
+    "heatindex_mea": ("heat_index", "mean"),
+}
+RADIATION_SCALE = {"rad_glo": 1000.0}
+
+
+def partial_daily(hourly: DataFrame) -> DataFrame:
+    """Mergeable per-(station_code, date) partials of typed hourly rows:
+    max, min, sum and non-null count of each hourly column."""
+    h = with_heat_index(hourly.where(F.col("dt_medicao").isNotNull()))
+    sources = sorted({src for src, _ in DAILY_SPEC.values()})
+    aggs = []
+    for c in sources:
+        aggs += [F.max(c).alias(f"{c}__max"), F.min(c).alias(f"{c}__min"),
+                 F.sum(c).alias(f"{c}__sum"), F.count(c).alias(f"{c}__n")]
+    return h.groupBy("station_code", F.col("dt_medicao").alias("date")).agg(*aggs)
+
+
+def finish_daily(partials: DataFrame) -> DataFrame:
+    """Merge partials of any number of batches into the 13 daily measures."""
+    sources = sorted({src for src, _ in DAILY_SPEC.values()})
+    merged = partials.groupBy("station_code", "date").agg(
+        *[agg(f"{c}__{kind}").alias(f"{c}__{kind}") for c in sources
+          for kind, agg in (("max", F.max), ("min", F.min), ("sum", F.sum), ("n", F.sum))])
+    out = []
+    for name, (src, how) in DAILY_SPEC.items():
+        scale = RADIATION_SCALE.get(src, 1.0)
+        if how in ("max", "min"):
+            value = F.col(f"{src}__{how}")
+        else:
+            n = F.col(f"{src}__n")
+            total = F.when(n > 0, F.col(f"{src}__sum"))
+            value = total if how == "sum" else total / n
+        out.append((value / scale if scale != 1.0 else value).alias(name))
+    return merged.select("station_code", "date", *out)

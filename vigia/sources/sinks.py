@@ -96,10 +96,11 @@ def existing_output(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_daily(spark: SparkSession, build: Callable[[dt.date, dt.date], DataFrame], columns: list[str],
-                 start: DateLike, end: DateLike, path: str, days_per_batch: int = 366,
+                 start: DateLike, end: DateLike, path: str, days_per_batch: int | None = None,
                  date_col: str = "date") -> DataFrame:
     """Append day partitions of ``build(first, last)`` to the output at
-    ``path`` in batches of ``days_per_batch`` days, and return the output.
+    ``path`` in batches of ``days_per_batch`` days (all days in one batch when
+    None), and return the output.
 
     A day is finished once the batch holding it is committed (a batch's day
     partitions are published together at job commit).  A rerun starts after
@@ -109,6 +110,7 @@ def append_daily(spark: SparkSession, build: Callable[[dt.date, dt.date], DataFr
     the first batch.
     """
     s, e = check_range(start, end)
+    step = days_per_batch or (e - s).days + 1
     current = existing_output(spark, path)
     reset = current is not None and sorted(current.columns) != sorted(columns)
     first = s
@@ -117,7 +119,7 @@ def append_daily(spark: SparkSession, build: Callable[[dt.date, dt.date], DataFr
         if last_done is not None and last_done >= s:
             first = last_done + dt.timedelta(days=1)
     while first <= e:
-        last = min(e, first + dt.timedelta(days=days_per_batch - 1))
+        last = min(e, first + dt.timedelta(days=step - 1))
         batch = build(first, last).select(*columns)
         writer = batch.repartition(date_col).write.mode("overwrite").partitionBy(date_col)
         if reset:

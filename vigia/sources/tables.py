@@ -63,3 +63,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
+
+
+def table_files(tables_dir: str, name: str) -> str:
+    """A path pattern matching exactly the table's Parquet file or folder.
+
+    File streams need a folder or a pattern; the one-character class makes
+    the path a pattern without widening what it matches, so a table landed
+    as a single file can be streamed as well as a folder of arriving files.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
