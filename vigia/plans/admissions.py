@@ -19,7 +19,7 @@ from vigia.session import output_dir
 from vigia.sources.admissions import scan_admissions as scan
 from vigia.sources.regions import municipality_dim as build_dim
 from vigia.sources.sinks import write_panel as sink_panel
-from vigia.sources.sinks import write_state_table
+from vigia.sources.sinks import write_state_rows
 from vigia.sources.tables import read_table
 
 # Whole span of the panel inputs; jobs default to it.
@@ -151,8 +151,7 @@ def admissions_daily_job(spark: SparkSession, tables_dir: str,
     adm, muni = _inputs(spark, tables_dir)
     filled = zero_filled(adm, muni, disease, start, end)
     path = out_path or output_dir(spark, "admissions_daily")
-    states = filled.select("codigo_ibge", "uf").distinct()
-    return write_state_table(filled.select(*JOB_COLUMNS), states, path, JOB_COLUMNS)
+    return write_state_rows(filled, path, JOB_COLUMNS)
 
 
 def write_panel(spark: SparkSession, tables_dir: str, disease: str = DEFAULT_DISEASE,

@@ -20,7 +20,7 @@ from vigia.operators.joins import bounded_broadcast
 from vigia.session import output_dir
 from vigia.sources import grids as sg
 from vigia.sources.regions import municipality_dim, resolve_region_code
-from vigia.sources.sinks import write_partitioned, read_written, write_state_table
+from vigia.sources.sinks import read_written, write_partitioned, write_state_rows
 from vigia.sources.tables import read_table
 
 PANEL_START = "2019-01-01"
@@ -104,8 +104,7 @@ def reanalysis_job(spark: SparkSession, tables_dir: str, start: DateLike = PANEL
     written partitioned by state."""
     rows = reanalysis_by_municipality(spark, tables_dir, start, end)
     path = out_path or output_dir(spark, "reanalysis")
-    return write_state_table(rows.drop("uf"), rows.select("codigo_ibge", "uf").distinct(), path,
-                             JOB_COLUMNS)
+    return write_state_rows(rows, path, JOB_COLUMNS)
 
 
 def bbox_join(spark: SparkSession, tables_dir: str) -> DataFrame:

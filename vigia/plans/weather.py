@@ -15,7 +15,7 @@ from vigia.operators.joins import bounded_broadcast
 from vigia.operators.spatial import municipality_centroids
 from vigia.session import output_dir
 from vigia.sources.regions import municipality_dim, resolve_region_code
-from vigia.sources.sinks import write_state_table
+from vigia.sources.sinks import write_state_rows
 from vigia.sources.tables import read_table
 
 PANEL_START = "2019-01-01"
@@ -150,8 +150,7 @@ def weather_station_job(spark: SparkSession, tables_dir: str, start: DateLike =
     weather source table partitioned by state."""
     rows = weather_by_municipality(spark, tables_dir, start, end)
     path = out_path or output_dir(spark, "weather")
-    return write_state_table(rows.drop("uf"), rows.select("codigo_ibge", "uf").distinct(), path,
-                             WEATHER_JOB_COLUMNS)
+    return write_state_rows(rows, path, WEATHER_JOB_COLUMNS)
 
 
 def temperature_thresholds(spark: SparkSession, tables_dir: str, start: DateLike = PANEL_START,
@@ -240,5 +239,4 @@ def climate_indices(spark: SparkSession, tables_dir: str, start: DateLike = PANE
     rows = indices_by_municipality(spark, tables_dir, start, end)
     path = out_path or output_dir(spark, "indices")
     columns = ["codigo_ibge", "date", *INDEX_COLUMNS]
-    return write_state_table(rows.drop("uf"), rows.select("codigo_ibge", "uf").distinct(), path,
-                             columns)
+    return write_state_rows(rows, path, columns)

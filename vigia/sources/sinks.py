@@ -33,6 +33,14 @@ def read_written(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return spark.read.parquet(path).select(*columns)
 
 
+def write_state_rows(rows: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Write rows that carry their state column ``uf`` partitioned by state
+    (unknown states under ``__unknown__``) and return them read back."""
+    with_state = rows.withColumn("uf", F.coalesce(F.col("uf"), F.lit("__unknown__")))
+    write_partitioned(with_state.select(*columns, "uf"), path, ["uf"])
+    return read_written(rows.sparkSession, path, columns)
+
+
 def write_state_table(df: DataFrame, states: DataFrame, path: str,
                       columns: list[str]) -> DataFrame:
     """Write a per-municipality daily table partitioned by state (``uf``) and
