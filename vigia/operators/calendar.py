@@ -31,10 +31,17 @@ def date_lit(value: DateLike) -> Column:
 
 
 def with_calendar(keys: DataFrame, start: DateLike, end: DateLike, name: str = "date") -> DataFrame:
-    """Each row of ``keys`` repeated once per day in [start, end]."""
+    """Each row of ``keys`` repeated once per day in [start, end].
+
+    Key tables are small (municipalities, stations, cells) and often come out
+    of a small aggregation that adaptive execution folds into one partition;
+    they are spread over the configured parallelism first, with an explicit
+    count adaptive execution keeps, so the expansion runs in parallel.
+    """
     s, e = check_range(start, end)
     days = F.sequence(date_lit(s), date_lit(e), F.expr("interval 1 day"))
-    return keys.withColumn(name, F.explode(days))
+    parallelism = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.repartition(parallelism).withColumn(name, F.explode(days))
 
 
 def calendar(spark, start: DateLike, end: DateLike, name: str = "date") -> DataFrame:
