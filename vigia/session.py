@@ -39,9 +39,9 @@ def build_session(master: str = "local[*]", app_name: str = "vigia",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a laptop or a test), a private folder is
-    created and registered, so ``DataFrame.checkpoint`` and written
-    intermediate tables always land in one known place.
+    Only a local session (a laptop or a test) without the setting gets a
+    private folder; on a cluster the setting is required, because a folder
+    on one machine is not visible to the executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="vigia-checkpoint-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
