@@ -87,6 +87,21 @@ def heat_index_nws_daily(daily: DataFrame) -> DataFrame:
         fw.heat_index_nws(F.col("temperature_mea"), F.col("humidity_mea")).alias("heatindex_mea"))
 
 
+# Daily measures that are non-null exactly when some hourly value of one of
+# the eight hourly measures is.
+EVIDENCE_MEASURES = ("globalradiation_max", "precipitation_sum", "temperature_max",
+                     "temperature_min", "temperature_mea", "humidity_min", "humidity_mea",
+                     "wind_mea")
+
+
+def stations_with_measures(daily: DataFrame) -> DataFrame:
+    """Distinct stations (as cd_station) with a daily row holding any measure."""
+    cond = F.lit(False)
+    for c in EVIDENCE_MEASURES:
+        cond = cond | F.col(c).isNotNull()
+    return daily.where(cond).select(F.col("station_code").alias("cd_station")).distinct()
+
+
 def has_measure(hourly: DataFrame) -> DataFrame:
     """Hourly rows with at least one non-null typed measure."""
     cond = F.lit(False)

@@ -111,10 +111,13 @@ def station_candidates(spark: SparkSession, tables_dir: str, start: DateLike = P
 
 def stations_with_data(spark: SparkSession, tables_dir: str, start: DateLike,
                        end: DateLike) -> DataFrame:
-    """Stations with at least one non-null measure in [start, end]."""
-    h = wx.has_measure(hourly(spark, tables_dir)).where(
-        F.col("dt_medicao").between(date_lit(start), date_lit(end)))
-    return h.select(F.col("station_code").alias("cd_station")).distinct()
+    """Stations with at least one non-null measure in [start, end].
+
+    Read from the daily rows: every hourly measure has a daily aggregate
+    that is non-null exactly when some hourly value is, so the hourly table
+    is scanned and shuffled once for both this test and the daily measures.
+    """
+    return wx.stations_with_measures(daily_in_range(spark, tables_dir, start, end))
 
 
 def station_failover(spark: SparkSession, tables_dir: str, start: DateLike = PANEL_START,
@@ -129,8 +132,10 @@ def serving_daily(spark: SparkSession, tables_dir: str, start: DateLike,
     """(municipalities with state, serving station per municipality, daily
     station rows in range) shared by the weather and index jobs."""
     munis = municipality_states(municipality_dim(read_table(spark, tables_dir, "municipalities")))
-    serving = station_failover(spark, tables_dir, start, end).select("codigo_ibge", "cd_station")
     days = daily_in_range(spark, tables_dir, start, end)
+    cands = station_candidates(spark, tables_dir, start, end)
+    serving = st.station_failover(cands, wx.stations_with_measures(days)).select(
+        "codigo_ibge", "cd_station")
     return munis, serving, days
 
 
