@@ -132,3 +132,13 @@ def cell_index(value: Column, size: float) -> Column:
 def cell_range(low: Column, high: Column, size: float) -> Column:
     """All cell indices a [low, high] interval touches."""
     return F.sequence(cell_index(low, size), cell_index(high, size))
+
+
+def sinusoidal_pixel_centre(h: Column, v: Column, row: Column, col: Column) -> list[Column]:
+    """lon, lat (degrees) of the centre of a 1-km sinusoidal-grid pixel."""
+    step = SINUSOIDAL_TILE / SINUSOIDAL_PIXELS
+    x = (col + 0.5) * step + (h - 18) * SINUSOIDAL_TILE
+    y = (9 - v) * SINUSOIDAL_TILE - (row + 0.5) * step
+    lat = y / SINUSOIDAL_RADIUS
+    lon = x / (F.lit(SINUSOIDAL_RADIUS) * F.cos(lat))
+    return [F.degrees(lon).alias("lon"), F.degrees(lat).alias("lat")]
