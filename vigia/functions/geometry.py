@@ -24,28 +24,46 @@ SINUSOIDAL_PIXELS = 1200
 BOUNDARY_EPS = 1e-12
 
 
-def _ring_sums(ring: str) -> str:
+def _mercator_x(lon: str) -> str:
+    return f"({MERCATOR_RADIUS}D * radians({lon}))"
+
+
+def _mercator_y(lat: str) -> str:
+    return f"({MERCATOR_RADIUS}D * ln(tan(pi() / 4 + radians({lat}) / 2)))"
+
+
+def _identity(value: str) -> str:
+    return value
+
+
+def _ring_sums(ring: str, fx=_identity, fy=_identity) -> str:
     """SQL giving struct(a2, cx6, cy6) of a ring: twice the signed area and six
-    times the signed first moments (shoelace sums)."""
+    times the signed first moments (shoelace sums).  ``fx``/``fy`` map a
+    point's lon/lat SQL to planar x/y, applied per point inside the sums."""
+    n = f"size({ring})"
+    x0, y0 = fx(f"{ring}[i].lon"), fy(f"{ring}[i].lat")
+    x1, y1 = fx(f"{ring}[(i + 1) % {n}].lon"), fy(f"{ring}[(i + 1) % {n}].lat")
+    cross = f"({x0} * {y1} - {x1} * {y0})"
     return (
-        f"aggregate(IF(size({ring}) >= 1, sequence(0, size({ring}) - 1), array()), named_struct('a2', 0D, 'cx6', 0D, 'cy6', 0D), "
-        f"(acc, i) -> named_struct("
-        f"'a2', acc.a2 + ({ring}[i].lon * {ring}[(i + 1) % size({ring})].lat"
-        f" - {ring}[(i + 1) % size({ring})].lon * {ring}[i].lat), "
-        f"'cx6', acc.cx6 + ({ring}[i].lon + {ring}[(i + 1) % size({ring})].lon)"
-        f" * ({ring}[i].lon * {ring}[(i + 1) % size({ring})].lat"
-        f" - {ring}[(i + 1) % size({ring})].lon * {ring}[i].lat), "
-        f"'cy6', acc.cy6 + ({ring}[i].lat + {ring}[(i + 1) % size({ring})].lat)"
-        f" * ({ring}[i].lon * {ring}[(i + 1) % size({ring})].lat"
-        f" - {ring}[(i + 1) % size({ring})].lon * {ring}[i].lat)))")
-
-
-def centroid_expr(polygons: str = "polygons") -> Column:
+        f"aggregate(IF({n} >= 1, sequence(0, {n} - 1), array()), "
+        f"named_struct('a2', 0D, 'cx6', 0D, 'cy6', 0D), "
+        f"(acc, i) -> named_struct('a2', acc.a2 + {cross}, "
+        f"'cx6', acc.cx6 + ({x0} + {x1}) * {cross}, "
+        f"'cy6', acc.cy6 + ({y0} + {y1}) * {cross}))")
+
+
+def centroid_expr(polygons: str = "polygons", projection: str | None = None) -> Column:
     """Area-weighted planar centroid struct(lon, lat, area) of all parts, holes
     subtracted.  Each ring's moment is weighted by the sign that makes outer
-    rings count positive and holes negative, whatever their orientation."""
+    rings count positive and holes negative, whatever their orientation.
+
+    ``projection="mercator"`` computes it in the spherical Web Mercator plane
+    (fields lon/lat then hold x/y metres), projecting each point as it is
+    summed rather than projecting whole polygons first.
+    """
+    fx, fy = (_mercator_x, _mercator_y) if projection == "mercator" else (_identity, _identity)
     per_ring = (f"transform({polygons}, r -> named_struct('hole', r.hole, "
-                f"'s', {_ring_sums('r.ring')}))")
+                f"'s', {_ring_sums('r.ring', fx, fy)}))")
     weight = "(CASE WHEN t.hole THEN -1D ELSE 1D END * signum(t.s.a2))"
     acc = (f"aggregate({per_ring}, named_struct('a', 0D, 'mx', 0D, 'my', 0D), (acc, t) -> "
            f"named_struct('a', acc.a + {weight} * t.s.a2 / 2, "

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.functions import geometry as geo
-from vigia.operators.joins import bounded_broadcast
+from vigia.operators.joins import bounded_broadcast, is_bounded
+from vigia.session import checkpoint_root
 
 # Side of the coarse cells used to pair points with regions, in degrees.
 JOIN_CELL_DEG = 0.5
@@ -158,8 +159,13 @@ def nearest_target(points: DataFrame, targets: DataFrame, key: str, target_key:
     one side away; the remaining points move to the next, coarser level.
     Ties go to the lower target key.
     """
+    checkpoint_root(points.sparkSession)
+    small_targets = is_bounded(targets)
+    # Unresolved points are materialized per level (lineage cut in the shared
+    # checkpoint folder) so a level never recomputes the earlier ones, and
+    # the search stops as soon as every point is resolved.
+    pending = points.select(key, "x", "y").checkpoint()
     out = None
-    pending = points.select(key, "x", "y")
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     for i, size in enumerate(levels):
         tcell = targets.select(target_key, "tx", "ty",
@@ -170,14 +176,17 @@ def nearest_target(points: DataFrame, targets: DataFrame, key: str, target_key:
                      offsets, lambda d: F.floor(F.col("x") / size) + d)))
                  .withColumn("cy", F.explode(F.transform(
                      offsets, lambda d: F.floor(F.col("y") / size) + d))))
-        pairs = pcell.join(bounded_broadcast(tcell), ["cx", "cy"])
+        pairs = pcell.join(F.broadcast(tcell) if small_targets else tcell, ["cx", "cy"])
         dist = F.sqrt((F.col("tx") - F.col("x")) ** 2 + (F.col("ty") - F.col("y")) ** 2)
         best = pairs.groupBy(key).agg(F.min(F.struct(dist.alias("d"), F.col(target_key).alias("t")))
                                       .alias("b"))
         last = i == len(levels) - 1
-        done = best if last else best.where(F.col("b.d") < size)
-        done = done.select(key, F.col("b.t").alias(target_key), F.col("b.d").alias("distance"))
+        done = (best if last else best.where(F.col("b.d") < size)).select(
+            key, F.col("b.t").alias(target_key), F.col("b.d").alias("distance")).checkpoint()
         out = done if out is None else out.unionByName(done)
-        if not last:
-            pending = pending.join(done.select(key), key, "left_anti")
+        if last:
+            break
+        pending = pending.join(done.select(key), key, "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
     return out
