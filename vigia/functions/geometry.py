@@ -65,13 +65,11 @@ def centroid_expr(polygons: str = "polygons", projection: str | None = None) ->
     per_ring = (f"transform({polygons}, r -> named_struct('hole', r.hole, "
                 f"'s', {_ring_sums('r.ring', fx, fy)}))")
     weight = "(CASE WHEN t.hole THEN -1D ELSE 1D END * signum(t.s.a2))"
-    acc = (f"aggregate({per_ring}, named_struct('a', 0D, 'mx', 0D, 'my', 0D), (acc, t) -> "
-           f"named_struct('a', acc.a + {weight} * t.s.a2 / 2, "
-           f"'mx', acc.mx + {weight} * t.s.cx6 / 6, 'my', acc.my + {weight} * t.s.cy6 / 6))")
-    total = F.expr(acc)
-    return F.struct((total["mx"] / total["a"]).alias("lon"),
-                    (total["my"] / total["a"]).alias("lat"),
-                    total["a"].alias("area"))
+    return F.expr(
+        f"aggregate({per_ring}, named_struct('a', 0D, 'mx', 0D, 'my', 0D), (acc, t) -> "
+        f"named_struct('a', acc.a + {weight} * t.s.a2 / 2, "
+        f"'mx', acc.mx + {weight} * t.s.cx6 / 6, 'my', acc.my + {weight} * t.s.cy6 / 6), "
+        f"acc -> named_struct('lon', acc.mx / acc.a, 'lat', acc.my / acc.a, 'area', acc.a))")
 
 
 def project_mercator(polygons: str = "polygons") -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions import geometry as geo
 from vigia.operators.joins import bounded_broadcast, is_bounded
+from vigia.operators.once import evaluated_once
 from vigia.session import checkpoint_root
 
 # Side of the coarse cells used to pair points with regions, in degrees.
@@ -22,8 +23,7 @@ JOIN_CELL_DEG = 0.5
 
 def region_centroid(regions: DataFrame) -> DataFrame:
     """Planar centroid (lon, lat in degrees) of each region row."""
-    c = geo.centroid_expr("polygons")
-    return regions.withColumn("_c", c).select(
+    return evaluated_once(regions, "_c", geo.centroid_expr("polygons")).select(
         *[x for x in regions.columns if x != "polygons"],
         F.col("_c.lon").alias("lon"), F.col("_c.lat").alias("lat"))
 
@@ -35,8 +35,8 @@ def municipality_centroids(regions: DataFrame) -> DataFrame:
     are weighted by area, which equals the centroid of the union when the
     parts do not overlap.
     """
-    per_row = regions.where(F.col("codigo_ibge").isNotNull()).select(
-        "codigo_ibge", geo.centroid_expr("polygons").alias("c"))
+    per_row = evaluated_once(regions.where(F.col("codigo_ibge").isNotNull()).select(
+        "codigo_ibge", "polygons"), "c", geo.centroid_expr("polygons")).drop("polygons")
     area = F.col("c.area")
     combined = per_row.groupBy("codigo_ibge").agg(
         F.sum(F.col("c.lon") * area).alias("_mx"), F.sum(F.col("c.lat") * area).alias("_my"),
