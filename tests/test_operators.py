@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from vigia.functions import gamma
+from vigia.functions import satellite as sat
 from vigia.operators import indices as ix
 from vigia.operators import panel as pn
 from vigia.operators import spatial as sp
@@ -159,3 +160,16 @@ def test_pollutant_pages(spark):
     assert got == [(1, dt.datetime(2023, 2, 1, 1), 12.5), (1, dt.datetime(2023, 2, 1, 2), None),
                    (2, dt.datetime(2023, 2, 2, 5), 7.25)]
     assert [r["page_id"] for r in report.collect()] == [3]
+
+
+def test_file_name_metadata(spark):
+    names = spark.createDataFrame(
+        [("/d/MCD19A2.A2023032.h13v11.061.2023034.hdf", "/d/OMI-Aura_L3-OMNO2d_2023m0201_v003.he5",
+          "/d/MERRA2_400.tavg1_2d_aer_Nx.20230201.nc4"),
+         ("/d/broken.hdf", "/d/OMI_L3_bad_x.he5", "/d/other.nc4")], "raster string, gas string, rean string")
+    rows = names.select(*sat.raster_tile_fields(F.col("raster")),
+                        sat.gridded_gas_date(F.col("gas")).alias("gas_date"),
+                        *sat.reanalysis_file_fields(F.col("rean"))).collect()
+    day = dt.date(2023, 2, 1)
+    assert tuple(rows[0]) == (13, 11, day, day, 400, day)
+    assert tuple(rows[1]) == (None, None, None, None, None, None)
