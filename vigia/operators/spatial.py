@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.functions import geometry as geo
-from vigia.operators.joins import bounded_broadcast, is_bounded
+from vigia.operators.joins import bounded_broadcast, bounded_polygon_broadcast, is_bounded
 from vigia.operators.once import evaluated_once
 from vigia.session import checkpoint_root
 
@@ -112,7 +112,7 @@ def points_in_regions(points: DataFrame, regions: DataFrame, lon: str = "longitu
         F.col("muni_file").alias("_region"), "codigo_ibge", "polygons")
     boxes = keyed.select("_region", "codigo_ibge", *geo.bbox_columns("polygons"))
     pairs = points_in_boxes(points, boxes, lon, lat)
-    shapes = bounded_broadcast(keyed.select("_region", "polygons"))
+    shapes = bounded_polygon_broadcast(keyed.select("_region", "polygons"))
     matched = pairs.join(shapes, "_region").where(geo.contains_expr("polygons", lon, lat))
     return matched.drop("north", "west", "south", "east", "polygons", "_region")
 
