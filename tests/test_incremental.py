@@ -3,6 +3,8 @@ never double count and reset an output whose columns changed."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import tempfile
 
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from vigia.plans import weather
 
 
 def _rows(df, order):
-    return sorted(tuple(r) for r in df.orderBy(*order).collect())
+    key = lambda r: tuple((v is None, v if v is not None else 0) for v in r)
+    return sorted((tuple(r) for r in df.collect()), key=key)
 
 
 def test_day_batches_resume_and_reset(spark, small):
@@ -63,3 +66,24 @@ def test_ingest_rerun_writes_each_row_once(spark, odd):
     assert first == second == typed
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+
+
+def test_landed_monthly_files_prune_and_match(spark, odd):
+    from vigia.sources import admissions as files
+    from vigia.sources.tables import read_table
+    landed = tempfile.mkdtemp(prefix="landed-") + "/admissions"
+    flat = read_table(spark, odd, "admissions")
+    files.land_admissions(flat, landed)
+    back = files.read_admissions(spark, landed)
+    assert _rows(back, ["n_aih"]) == _rows(flat, ["n_aih"])
+    sp = files.scan_admissions(back, ["sp"], (2023, 1), (2023, 6))
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        sp.explain()
+    assert "PartitionFilters: [isnotnull(uf" in shown.getvalue()
+    want = flat.where((F.col("uf") == "SP") & (F.col("ano_cmpt") == 2023) & F.col("mes_cmpt").between(1, 6))
+    assert _rows(sp, ["n_aih"]) == _rows(want, ["n_aih"])
+    out = tempfile.mkdtemp(prefix="job-")
+    from_files = admissions.admissions_daily_job(spark, odd, out_path=out + "/a", admissions_path=landed)
+    from_table = admissions.admissions_daily_job(spark, odd, out_path=out + "/b")
+    assert _rows(from_files, ["codigo_ibge", "date"]) == _rows(from_table, ["codigo_ibge", "date"])

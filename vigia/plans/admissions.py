@@ -16,6 +16,7 @@ from vigia.functions.codes import state_of
 from vigia.operators import admissions as ops
 from vigia.operators.calendar import DateLike, check_range
 from vigia.session import output_dir
+from vigia.sources.admissions import read_admissions
 from vigia.sources.admissions import scan_admissions as scan
 from vigia.sources.regions import municipality_dim as build_dim
 from vigia.sources.sinks import write_panel as sink_panel
@@ -144,11 +145,21 @@ def zero_fill(spark: SparkSession, tables_dir: str,
 def admissions_daily_job(spark: SparkSession, tables_dir: str,
                          disease: str | Iterable[str] = DEFAULT_DISEASE,
                          start: DateLike = PANEL_START, end: DateLike = PANEL_END,
-                         out_path: str | None = None) -> DataFrame:
+                         out_path: str | None = None, admissions_path: str | None = None,
+                         states: Iterable[str] | None = None) -> DataFrame:
     """Daily admissions of a disease group per municipality, zero-filled over
     [start, end], written as a table partitioned by state; returns the
-    written rows."""
+    written rows.
+
+    Records come from the landed table, or from ``admissions_path``: monthly
+    files partitioned by state and competency month, of which only the
+    folders of ``states`` (all when None) are read.
+    """
     adm, muni = _inputs(spark, tables_dir)
+    if admissions_path is not None:
+        adm = read_admissions(spark, admissions_path)
+    if states is not None:
+        adm = scan(adm, states)
     filled = zero_filled(adm, muni, disease, start, end)
     path = out_path or output_dir(spark, "admissions_daily")
     return write_state_rows(filled, path, JOB_COLUMNS)
