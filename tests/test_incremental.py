@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from vigia.plans import admissions, ingest, swath
+from vigia.sources import admissions as files
+from vigia.sources.tables import read_table
 from vigia.streaming import admissions as admissions_streaming
 from vigia.streaming import weather as weather_streaming
 from vigia.plans import weather
@@ -69,8 +72,6 @@ def test_ingest_rerun_writes_each_row_once(spark, odd):
 
 
 def test_landed_monthly_files_prune_and_match(spark, odd):
-    from vigia.sources import admissions as files
-    from vigia.sources.tables import read_table
     landed = tempfile.mkdtemp(prefix="landed-") + "/admissions"
     flat = read_table(spark, odd, "admissions")
     files.land_admissions(flat, landed)
@@ -87,3 +88,19 @@ def test_landed_monthly_files_prune_and_match(spark, odd):
     from_files = admissions.admissions_daily_job(spark, odd, out_path=out + "/a", admissions_path=landed)
     from_table = admissions.admissions_daily_job(spark, odd, out_path=out + "/b")
     assert _rows(from_files, ["codigo_ibge", "date"]) == _rows(from_table, ["codigo_ibge", "date"])
+
+
+def test_stream_replay_after_stop_before_commit(spark, small):
+    state = tempfile.mkdtemp(prefix="stream-")
+    first = _rows(admissions_streaming.admissions_stream(spark, small, state_path=state),
+                  ["codigo_ibge", "date"])
+    commits = os.path.join(state, "checkpoint", "commits")
+    done = sorted(int(n) for n in os.listdir(commits) if n.isdigit())
+    # a stop after the partials of the last batch were written but before the
+    # stream recorded the batch as done: the restart replays that batch
+    for name in (str(done[-1]), f".{done[-1]}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    replayed = _rows(admissions_streaming.admissions_stream(spark, small, state_path=state),
+                     ["codigo_ibge", "date"])
+    assert replayed == first

@@ -9,6 +9,7 @@ import random
 from statistics import NormalDist
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vigia.functions import gamma
@@ -16,6 +17,7 @@ from vigia.functions import satellite as sat
 from vigia.operators import indices as ix
 from vigia.operators import panel as pn
 from vigia.operators import spatial as sp
+from vigia.sources import grids as sg
 from vigia.sources.pollutant_pages import parse_pages
 
 D0 = dt.date(2023, 1, 1)
@@ -173,3 +175,14 @@ def test_file_name_metadata(spark):
     day = dt.date(2023, 2, 1)
     assert tuple(rows[0]) == (13, 11, day, day, 400, day)
     assert tuple(rows[1]) == (None, None, None, None, None, None)
+
+
+def test_grid_aliases_and_missing_variable(spark):
+    t = dt.datetime(2023, 1, 1, 5)
+    aliased = spark.createDataFrame([(t, -23.0, -46.0, 1.0, 2.0, 300.0)],
+                                    "time timestamp, lat double, lon double, "
+                                    "surface_net_solar_radiation double, str double, blh double")
+    row = sg.scan_grid(aliased).first()
+    assert (row["valid_time"], row["rnet"], row["rterm"], row["pblhera5"]) == (t, 1.0, 2.0, 300.0)
+    with pytest.raises(ValueError):
+        sg.standardize_grid(aliased.drop("blh"))
