@@ -186,3 +186,9 @@ def test_grid_aliases_and_missing_variable(spark):
     assert (row["valid_time"], row["rnet"], row["rterm"], row["pblhera5"]) == (t, 1.0, 2.0, 300.0)
     with pytest.raises(ValueError):
         sg.standardize_grid(aliased.drop("blh"))
+
+
+def test_gridded_values_drop_markers(spark):
+    df = spark.createDataFrame([(1.5,), (-1.3e30,), (9.96921e36,), (float("nan"),), (None,)], "v double")
+    got = [r[0] for r in df.select(sat.gridded_value(F.col("v"))).collect()]
+    assert got == [1.5, None, None, None, None]

@@ -53,3 +53,11 @@ def test_mask_scaling_and_weighted_mean(spark):
     values = [0.1, 0.3, 0.5]
     assert math.isclose(out["aod_max"], 0.5) and math.isclose(out["aod_min"], 0.1)
     assert math.isclose(out["aod_mea"], sum(values) / len(values)) and out["pixels"] == 3
+
+
+def test_tile_arrays_to_pixels(spark):
+    tiles = spark.createDataFrame([(13, 11, 1, dt.date(2023, 5, 1), [10, -28672, 30, 40], -28672, 0.001, 0.0)],
+                                  "h int, v int, orbit int, date date, values array<int>, "
+                                  "fill_value int, scale_factor double, add_offset double")
+    px = sorted((r["row"], r["col"], r["raw"]) for r in raster.tile_pixels(tiles, 2).collect())
+    assert px == [(0, 0, 10), (0, 1, -28672), (1, 0, 30), (1, 1, 40)]

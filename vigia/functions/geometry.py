@@ -72,16 +72,6 @@ def centroid_expr(polygons: str = "polygons", projection: str | None = None) ->
         f"acc -> named_struct('lon', acc.mx / acc.a, 'lat', acc.my / acc.a, 'area', acc.a))")
 
 
-def project_mercator(polygons: str = "polygons") -> Column:
-    """The polygons with every point projected to spherical Web Mercator metres
-    (fields keep the names lon/lat for x/y)."""
-    r = MERCATOR_RADIUS
-    return F.expr(
-        f"transform({polygons}, p -> named_struct('part', p.part, 'hole', p.hole, 'ring', "
-        f"transform(p.ring, q -> named_struct('lon', {r}D * radians(q.lon), "
-        f"'lat', {r}D * ln(tan(pi() / 4 + radians(q.lat) / 2))))))")
-
-
 def mercator_point(lon: Column, lat: Column) -> tuple[Column, Column]:
     return (F.lit(MERCATOR_RADIUS) * F.radians(lon),
             F.lit(MERCATOR_RADIUS) * F.log(F.tan(F.lit(math.pi / 4) + F.radians(lat) / 2)))

@@ -102,14 +102,6 @@ def stations_with_measures(daily: DataFrame) -> DataFrame:
     return daily.where(cond).select(F.col("station_code").alias("cd_station")).distinct()
 
 
-def has_measure(hourly: DataFrame) -> DataFrame:
-    """Hourly rows with at least one non-null typed measure."""
-    cond = F.lit(False)
-    for c in fw.HOURLY_MEASURES:
-        cond = cond | F.col(c).isNotNull()
-    return hourly.where(cond)
-
-
 # Daily measure -> (hourly column, how it combines); means are carried as
 # sum and count so partial results of separate batches merge exactly.
 DAILY_SPEC = {
