@@ -7,10 +7,12 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from vigia.operators import panel as pn
 from vigia.operators.calendar import with_calendar
 from vigia.plans import panel as plans
+from vigia.plans import weather
 from vigia.sources import sinks
 
 D1, D2 = dt.date(2023, 1, 1), dt.date(2023, 1, 2)
@@ -60,3 +62,25 @@ def test_write_source_fills_missing_municipalities(spark):
 def test_unknown_source_names_are_errors(spark, small):
     with pytest.raises(ValueError):
         plans.select_sources(spark, small, ["inmet", "nowhere"])
+
+
+def test_climate_indices_compose_station_series(spark, small):
+    out = tempfile.mkdtemp(prefix="indices-") + "/i"
+    got = weather.climate_indices(spark, small, out_path=out)
+    serving = weather.station_failover(spark, small).select("codigo_ibge", "cd_station")
+    per_station = (weather.heat_waves(spark, small)
+                   .join(weather.cold_waves(spark, small), ["station_code", "date"])
+                   .join(weather.spi(spark, small), ["station_code", "date"])
+                   .withColumnRenamed("station_code", "cd_station"))
+    want = serving.join(per_station, "cd_station").select(
+        "codigo_ibge", "date", "heatwave_has", "heatwaveduration_sum", "coldwave_has", "spi")
+    served = got.join(serving.select("codigo_ibge"), "codigo_ibge")
+    key = lambda r: (r[0], r[1])
+    a = sorted(((r["codigo_ibge"], r["date"], r["heatwave_has"], r["heatwaveduration_sum"],
+                 r["coldwave_has"], r["spi_ind"]) for r in served.collect()), key=key)
+    b = sorted((tuple(r) for r in want.collect()), key=key)
+    assert a and a == b
+    unserved = got.join(serving.select("codigo_ibge"), "codigo_ibge", "left_anti")
+    assert unserved.where(F.col("heatwave_has").isNotNull() | F.col("spi_ind").isNotNull()).count() == 0
+    oni = {r["date"]: r["elnino_ind"] for r in weather.oni_asof(spark, small).collect()}
+    assert all(r["elnino_ind"] == oni[r["date"]] for r in got.select("date", "elnino_ind").distinct().collect())
