@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 from statistics import NormalDist
 
@@ -17,6 +18,7 @@ from vigia.functions import satellite as sat
 from vigia.operators import indices as ix
 from vigia.operators import panel as pn
 from vigia.operators import spatial as sp
+from vigia.plans import weather
 from vigia.sources import grids as sg
 from vigia.sources.pollutant_pages import parse_pages
 
@@ -192,3 +194,48 @@ def test_gridded_values_drop_markers(spark):
     df = spark.createDataFrame([(1.5,), (-1.3e30,), (9.96921e36,), (float("nan"),), (None,)], "v double")
     got = [r[0] for r in df.select(sat.gridded_value(F.col("v"))).collect()]
     assert got == [1.5, None, None, None, None]
+
+
+def _shape_by_bisection(a_stat):
+    def psi(x, h=1e-6):
+        return (math.lgamma(x + h) - math.lgamma(x - h)) / (2 * h)
+    lo, hi = 1e-6, 1e6
+    for _ in range(200):
+        mid = math.sqrt(lo * hi)
+        if math.log(mid) - psi(mid) > a_stat:
+            lo = mid
+        else:
+            hi = mid
+    return math.sqrt(lo * hi)
+
+
+def _gamma_cdf(x, shape, scale, steps=200000):
+    grid = np.linspace(0, x, steps + 1)
+    mid = (grid[:-1] + grid[1:]) / 2
+    dens = np.exp((shape - 1) * np.log(mid / scale) - mid / scale - math.lgamma(shape)) / scale
+    return float(dens.sum() * (grid[1] - grid[0]))
+
+
+def test_spi_matches_brute_force_on_station_rows(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rolling = {(r["station_code"], r["date"]): r["precip_30"]
+               for r in weather.rolling_precip(spark, tables).collect()}
+    fits = {(r["station_code"], r["month"]): r for r in weather.gamma_fit(spark, tables).collect()}
+    assert fits
+    for (station, month), fit in fits.items():
+        xs = [v for (s, d), v in rolling.items() if s == station and d.month == month and v is not None]
+        assert fit["n"] == len(xs) and math.isclose(fit["q"], sum(v == 0 for v in xs) / len(xs))
+        pos = [v for v in xs if v > 0]
+        if len(set(pos)) >= 2:
+            mean = sum(pos) / len(pos)
+            alpha = _shape_by_bisection(math.log(mean) - sum(math.log(v) for v in pos) / len(pos))
+            assert math.isclose(fit["alpha"], alpha, rel_tol=1e-5)
+            assert math.isclose(fit["beta"], mean / alpha, rel_tol=1e-5)
+    for r in weather.spi(spark, tables).collect():
+        x = rolling[(r["station_code"], r["date"])]
+        fit = fits.get((r["station_code"], r["date"].month))
+        if x is None or fit is None or fit["alpha"] is None:
+            continue
+        p = fit["q"] + (1 - fit["q"]) * _gamma_cdf(x, fit["alpha"], fit["beta"]) if x > 0 else fit["q"]
+        want = NormalDist().inv_cdf(min(max(p, 0.0001), 0.9999))
+        assert math.isclose(r["spi"], want, abs_tol=2e-3), (r, want)
