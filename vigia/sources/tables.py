@@ -58,7 +58,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table; known tables get their declared schema."""
+    """Read one landed table; known tables get their declared schema.
+
+    Dates of timestamps are UTC dates throughout, so the session's time zone
+    is set to UTC when it is anything else.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
