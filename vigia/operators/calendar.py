@@ -30,6 +30,14 @@ def date_lit(value: DateLike) -> Column:
     return F.lit(as_date(value)).cast("date")
 
 
+def spread(keys: DataFrame) -> DataFrame:
+    """A small key table spread over the configured parallelism, with an
+    explicit partition count that adaptive execution keeps, so a per-key
+    expansion that follows runs in parallel."""
+    parallelism = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.repartition(parallelism)
+
+
 def with_calendar(keys: DataFrame, start: DateLike, end: DateLike, name: str = "date") -> DataFrame:
     """Each row of ``keys`` repeated once per day in [start, end].
 
@@ -40,8 +48,7 @@ def with_calendar(keys: DataFrame, start: DateLike, end: DateLike, name: str = "
     """
     s, e = check_range(start, end)
     days = F.sequence(date_lit(s), date_lit(e), F.expr("interval 1 day"))
-    parallelism = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keys.repartition(parallelism).withColumn(name, F.explode(days))
+    return spread(keys).withColumn(name, F.explode(days))
 
 
 def calendar(spark, start: DateLike, end: DateLike, name: str = "date") -> DataFrame:

@@ -10,7 +10,7 @@ from vigia.operators import indices as ix
 from vigia.operators import stations as st
 from vigia.operators import weather as wx
 from vigia.operators.admissions import municipality_states
-from vigia.operators.calendar import DateLike, date_lit, with_calendar
+from vigia.operators.calendar import DateLike, date_lit, spread, with_calendar
 from vigia.operators.joins import bounded_broadcast
 from vigia.operators.spatial import municipality_centroids
 from vigia.session import output_dir
@@ -158,6 +158,42 @@ def weather_station_job(spark: SparkSession, tables_dir: str, start: DateLike =
     return write_state_rows(rows, path, WEATHER_JOB_COLUMNS)
 
 
+WEEKLY_JOB_COLUMNS = ["codigo_ibge", "week_end", "cd_station", "globalradiation_max",
+                      "precipitation_sum", "temperature_max", "temperature_min", "temperature_mea",
+                      "humidity_min", "humidity_mea", "wind_mea", "heatindex_max"]
+
+
+def weather_weekly_by_municipality(spark: SparkSession, tables_dir: str,
+                                   start: DateLike = PANEL_START,
+                                   end: DateLike = PANEL_END) -> DataFrame:
+    """Weekly weather of each municipality's serving station, with state.
+
+    Weeks end on Sunday; every municipality gets every week from the one
+    holding ``start`` to the one holding ``end``.  Measures are the serving
+    station's weekly measures over its daily rows in range (empty weeks
+    inside the station's span have zero precipitation), null outside that
+    span or without a serving station.
+    """
+    munis, serving, days = serving_daily(spark, tables_dir, start, end)
+    weekly = wx.weather_weekly(days).withColumnRenamed("station_code", "cd_station")
+    first = F.next_day(F.date_sub(date_lit(start), 1), "Sun")
+    last = F.next_day(F.date_sub(date_lit(end), 1), "Sun")
+    keys = munis.join(serving, "codigo_ibge", "left")
+    spine = spread(keys).select(
+        "*", F.explode(F.sequence(first, last, F.expr("interval 7 days"))).alias("week_end"))
+    rows = spine.join(weekly, ["cd_station", "week_end"], "left")
+    return rows.select(*WEEKLY_JOB_COLUMNS, "uf")
+
+
+def weather_weekly_job(spark: SparkSession, tables_dir: str, start: DateLike = PANEL_START,
+                       end: DateLike = PANEL_END, out_path: str | None = None) -> DataFrame:
+    """Weekly weather per municipality from its serving station, written
+    partitioned by state."""
+    rows = weather_weekly_by_municipality(spark, tables_dir, start, end)
+    path = out_path or output_dir(spark, "weather_weekly")
+    return write_state_rows(rows, path, WEEKLY_JOB_COLUMNS)
+
+
 def temperature_thresholds(spark: SparkSession, tables_dir: str, start: DateLike = PANEL_START,
                            end: DateLike = PANEL_END) -> DataFrame:
     """Per-station percentile thresholds of daily Tmax and Tmin."""
