@@ -84,3 +84,12 @@ def test_climate_indices_compose_station_series(spark, small):
     assert unserved.where(F.col("heatwave_has").isNotNull() | F.col("spi_ind").isNotNull()).count() == 0
     oni = {r["date"]: r["elnino_ind"] for r in weather.oni_asof(spark, small).collect()}
     assert all(r["elnino_ind"] == oni[r["date"]] for r in got.select("date", "elnino_ind").distinct().collect())
+
+
+def test_indices_alone_keep_only_index_columns(spark, small):
+    got = plans.select_sources(spark, small, ["Indices"], "2023-12-01", "2023-12-31")
+    assert got.columns == ["codigo_ibge", "date", "indices_heatindex_max", "heatwave_has",
+                           "heatwaveduration_sum", "heatwaveintensity_ind", "coldwave_has",
+                           "coldwaveduration_sum", "coldwaveintensity", "spi_ind", "elnino_ind"]
+    municipalities = got.select("codigo_ibge").distinct().count()
+    assert municipalities > 0 and got.count() == municipalities * 31
