@@ -37,7 +37,12 @@ def write_state_rows(rows: DataFrame, path: str, columns: list[str]) -> DataFram
     """Write rows that carry their state column ``uf`` partitioned by state
     (unknown states under ``__unknown__``) and return them read back."""
     with_state = rows.withColumn("uf", F.coalesce(F.col("uf"), F.lit("__unknown__")))
-    write_partitioned(with_state.select(*columns, "uf"), path, ["uf"])
+    # Range partitioning on (state, municipality) gives every task an even
+    # share of rows from few states, where hashing 27 states onto the tasks
+    # leaves some writing several large states alone.
+    (with_state.select(*columns, "uf").repartitionByRange("uf", "codigo_ibge")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("uf").parquet(path))
     return read_written(rows.sparkSession, path, columns)
 
 
