@@ -4,14 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from vigia.llm.text_bytes import raw_bytes
+
+#: Bytes of text that one computation sees at most, a single longer text apart.
+CHUNK_BYTES = 1 << 23
+
+
+def text_chunks(batch: pa.RecordBatch, source: str) -> Iterator[pa.RecordBatch]:
+    """A batch cut so that its ``source`` column holds about ``CHUNK_BYTES``: results may be larger than texts."""
+    _, bounds = raw_bytes(batch.column(batch.schema.get_field_index(source)))
+    first = 0
+    while first < batch.num_rows:
+        last = int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, side="right")) - 1
+        last = min(max(last, first + 1), batch.num_rows)
+        yield batch.slice(first, last - first)
+        first = last
+
 
 def with_arrow_columns(df: DataFrame, source: str, fields: str,
                        compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
-    """``df`` with the columns of ``fields`` (a DDL string) computed from column ``source``.
+    """``df`` with the columns of ``fields`` (a DDL string) computed from text column ``source``.
 
     Every other column passes through unchanged, so no join back is needed.  A
     column of ``df`` with the name of a computed one is replaced.
@@ -23,10 +40,9 @@ def with_arrow_columns(df: DataFrame, source: str, fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                columns = [batch.column(batch.schema.get_field_index(c)) for c in carried]
-                yield pa.RecordBatch.from_arrays(
-                    columns + compute(batch.column(batch.schema.get_field_index(source))),
-                    names=carried + added.names)
+            for part in text_chunks(batch, source):
+                columns = [part.column(part.schema.get_field_index(c)) for c in carried]
+                computed = compute(part.column(part.schema.get_field_index(source)))
+                yield pa.RecordBatch.from_arrays(columns + computed, names=carried + added.names)
 
     return df.mapInArrow(run, schema)
