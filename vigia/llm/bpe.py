@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from vigia.llm.arrow_columns import with_arrow_columns
 
 #: Distinct words whose encodings a task remembers at once.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
+
+#: Control characters that Python splits at and the tokenizer doesn't.
+_RARE_SPACES = regex.compile("[\x1c-\x1f]")
 
 
 def _byte_letters() -> list[str]:
@@ -43,13 +46,17 @@ class WordEndTokenizer:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.vocabulary | self.special).items()}
         ids = self.vocabulary
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b.removeprefix(model["continuing_subword_prefix"] or "")])
-                       for rank, (a, b) in enumerate(model["merges"])}
+        prefix = model["continuing_subword_prefix"] or ""
+        # pairs and their results as single numbers: left and right token, rank and merged token
+        self.merges = {ids[a] << 32 | ids[b]: rank << 32 | ids[a + b.removeprefix(prefix)]
+                       for rank, (a, b) in enumerate(model["merges"], 1)}
         self.letters = _byte_letters()
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.memory: dict[str, tuple[str, str]] = {}
+        self.units = {chr(b): ids[u] for b, u in enumerate(self.letters)}
+        self.last_units = {chr(b): ids[u + self.suffix] for b, u in enumerate(self.letters)}
 
     def normalize(self, text: str) -> str:
         """Composed characters, lower case one by one (a final sigma is no exception)."""
@@ -61,41 +68,51 @@ class WordEndTokenizer:
         before: list[int] = []
         after: list[int] = []
         starts = []
-        ids, letters, merges = self.vocabulary, self.letters, self.merges
+        merges, units, last_units = self.merges, self.units, self.last_units
         for word in words:
-            units = [letters[b] for b in word.encode()]
-            units[-1] += self.suffix
+            letters = word.encode().decode("latin-1")
             first = len(symbols)
             starts.append(first)
-            symbols += [ids[u] for u in units]
-            before += [-1, *range(first, len(symbols) - 1)]
-            after += [*range(first + 1, len(symbols)), -1]
+            symbols += [units[u] for u in letters]
+            symbols[-1] = last_units[letters[-1]]
+            before += range(first - 1, len(symbols) - 1)
+            after += range(first + 1, len(symbols) + 1)
+            before[first] = after[-1] = -1
         places: dict[int, list[int]] = {}
         for at, following in enumerate(after):
-            if following >= 0 and (found := merges.get((symbols[at], symbols[following]))):
-                places.setdefault(found[0], []).append(at)
+            if following >= 0 and (found := merges.get(symbols[at] << 32 | symbols[following])):
+                if found in places:
+                    places[found].append(at)
+                else:
+                    places[found] = [at]
         active = list(places)
         heapify(active)
         while active:
-            rank = heappop(active)
-            for at in sorted(places.pop(rank, ())):
+            pair = heappop(active)
+            merged = pair & 0xFFFFFFFF
+            for at in sorted(places.pop(pair)):
                 following = after[at]
-                if symbols[at] < 0 or following < 0:
-                    continue
-                found = merges.get((symbols[at], symbols[following]))
-                if found is None or found[0] != rank:  # a neighbour has changed since
-                    continue
-                symbols[at], symbols[following] = found[1], -1
+                if following < 0 or merges.get(symbols[at] << 32 | symbols[following]) != pair:
+                    continue  # a neighbour has changed since
+                symbols[at], symbols[following] = merged, -1
                 after[at] = beyond = after[following]
+                after[following] = -1
                 if beyond >= 0:
                     before[beyond] = at
-                for left in (before[at], at):
-                    if left >= 0 and after[left] >= 0 and (
-                            new := merges.get((symbols[left], symbols[after[left]]))):
-                        if new[0] not in places:
-                            places[new[0]] = []
-                            heappush(active, new[0])
-                        places[new[0]].append(left)
+                    found = merges.get(merged << 32 | symbols[beyond])
+                    if found:
+                        if found not in places:
+                            places[found] = []
+                            heappush(active, found)
+                        places[found].append(at)
+                left = before[at]
+                if left >= 0:
+                    found = merges.get(symbols[left] << 32 | merged)
+                    if found:
+                        if found not in places:
+                            places[found] = []
+                            heappush(active, found)
+                        places[found].append(left)
         encoded = []
         for at in starts:
             own = []
@@ -116,17 +133,26 @@ class WordEndTokenizer:
         return words + self.pieces.findall(self.normalize(text[last:]))
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[str, str]]:
-        """For each text its ids, joined by a space, and the text that they decode to."""
-        split = [self._split(t or "") for t in texts]
+        """For each text its ids, joined by a space, and the text that they decode to.
+
+        No word spans white space, so what stands between is looked up as a whole.
+        """
+        split = [[t] if t and _RARE_SPACES.search(t) else (t or "").split() for t in texts]
         if len(self.memory) > REMEMBERED_WORDS:
             self.memory.clear()
-        new = {w for words in split for w in words} - self.memory.keys()
-        plain = [w for w in new if w not in self.special]
-        encoded = {w: [self.special[w]] for w in new & self.special.keys()} | dict(zip(plain, self.encode_words(plain)))
-        for word, ids in encoded.items():
-            self.memory[word] = " ".join(map(str, ids)), self.decode(ids)
-        for words in split:
-            found = [self.memory[w] for w in words]
+        new = {c: self._split(c) for c in {c for chunks in split for c in chunks} - self.memory.keys()}
+        words = list({w for found in new.values() for w in found if w not in self.special})
+        encoded = {w: (" ".join(map(str, ids)), self.decode(ids)) for w, ids in zip(words, self.encode_words(words))}
+        encoded |= {w: (str(i), w) for w, i in self.special.items()}
+        for chunk, found in new.items():
+            if len(found) == 1:
+                self.memory[chunk] = encoded[found[0]]
+            elif found:
+                self.memory[chunk] = tuple(" ".join([encoded[w][k] for w in found]) for k in (0, 1))
+            else:
+                self.memory[chunk] = None
+        for chunks in split:
+            found = [f for c in chunks if (f := self.memory[c])]
             yield " ".join([f[0] for f in found]), " ".join([f[1] for f in found])
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -135,7 +161,7 @@ class WordEndTokenizer:
 
 
 def encode_texts(df: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """``df`` with ``token_ids`` (decimal ids joined by a space) and ``decoded`` for each whole text.
+    """``df`` with ``n_tokens``, ``token_ids`` (decimal, joined by a space) and ``decoded`` for each whole text.
 
     ``tokenizer`` is the path of a tokenizer file on the driver.  Null and empty texts
     have no ids and decode to an empty text.
@@ -148,17 +174,16 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
         if not made:
             made.append(WordEndTokenizer(shared.value))
         ids, decoded = zip(*made[0].encode(texts.to_pylist()))
-        return [pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+        counts = [i.count(" ") + 1 if i else 0 for i in ids]
+        return [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
 
-    return with_arrow_columns(df, text, "token_ids string, decoded string", compute)
+    return with_arrow_columns(df, text, "n_tokens long, token_ids string, decoded string", compute)
 
 
 def token_digests(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Number of tokens and digests of ids and decoded text for each document."""
     encoded = encode_texts(documents.select("doc_id", "text"), tokenizer)
-    count = F.when(F.col("token_ids") == "", 0).otherwise(
-        F.length("token_ids") - F.length(F.translate("token_ids", " ", "")) + 1)
-    return encoded.select("doc_id", count.cast("long").alias("n_tokens"),
+    return encoded.select("doc_id", "n_tokens",
                           F.sha2(F.col("token_ids").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
