@@ -12,6 +12,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from vigia.llm.arrow_columns import with_arrow_columns
 
-#: Distinct words whose encodings a task remembers at once.
-REMEMBERED_WORDS = 500_000
+#: Text chunks whose encodings a Python worker remembers from one task to the next; the
+#: ones not met since the last so many go first.
+REMEMBERED_CHUNKS = 300_000
 
 #: Control characters that Python splits at and the tokenizer doesn't.
 _RARE_SPACES = regex.compile("[\x1c-\x1f]")
@@ -54,7 +56,8 @@ class WordEndTokenizer:
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"])
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.memory: dict[str, tuple[str, str]] = {}
+        self.memory: dict[str, tuple[str, str] | None] = {}
+        self.earlier: dict[str, tuple[str, str] | None] = {}
         self.units = {chr(b): ids[u] for b, u in enumerate(self.letters)}
         self.last_units = {chr(b): ids[u + self.suffix] for b, u in enumerate(self.letters)}
 
@@ -138,9 +141,12 @@ class WordEndTokenizer:
         No word spans white space, so what stands between is looked up as a whole.
         """
         split = [[t] if t and _RARE_SPACES.search(t) else (t or "").split() for t in texts]
-        if len(self.memory) > REMEMBERED_WORDS:
-            self.memory.clear()
-        new = {c: self._split(c) for c in {c for chunks in split for c in chunks} - self.memory.keys()}
+        if len(self.memory) > REMEMBERED_CHUNKS:
+            self.memory, self.earlier = {}, self.memory
+        absent = {c for chunks in split for c in chunks} - self.memory.keys()
+        known = absent & self.earlier.keys()
+        self.memory |= {c: self.earlier[c] for c in known}
+        new = {c: self._split(c) for c in absent - known}
         words = list({w for found in new.values() for w in found if w not in self.special})
         encoded = {w: (" ".join(map(str, ids)), self.decode(ids)) for w, ids in zip(words, self.encode_words(words))}
         encoded |= {w: (str(i), w) for w, i in self.special.items()}
@@ -160,6 +166,12 @@ class WordEndTokenizer:
         return " ".join([self.tokens[i] for i in ids])
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(content: str) -> WordEndTokenizer:
+    """One tokenizer per Python worker."""
+    return WordEndTokenizer(content)
+
+
 def encode_texts(df: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """``df`` with ``n_tokens``, ``token_ids`` (decimal, joined by a space) and ``decoded`` for each whole text.
 
@@ -168,12 +180,9 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
     """
     with open(tokenizer, encoding="utf-8") as file:
         shared = df.sparkSession.sparkContext.broadcast(file.read())
-    made: list[WordEndTokenizer] = []
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        if not made:
-            made.append(WordEndTokenizer(shared.value))
-        ids, decoded = zip(*made[0].encode(texts.to_pylist()))
+        ids, decoded = zip(*_tokenizer(shared.value).encode(texts.to_pylist()))
         counts = [i.count(" ") + 1 if i else 0 for i in ids]
         return [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
 
