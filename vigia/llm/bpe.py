@@ -8,6 +8,7 @@ entries.  Encodings of frequent words stay in a bounded memory of the task.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import unicodedata
@@ -63,6 +64,8 @@ class WordEndTokenizer:
 
     def normalize(self, text: str) -> str:
         """Composed characters, lower case one by one (a final sigma is no exception)."""
+        if text.isascii():
+            return text.lower()
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def encode_words(self, words: Iterable[str]) -> list[list[int]]:
@@ -127,6 +130,9 @@ class WordEndTokenizer:
 
     def _split(self, text: str) -> list[str]:
         """Words of a text in order; special tokens stand for themselves."""
+        if text.isalpha():
+            lower = self.normalize(text)
+            return [lower] if lower.isalpha() else self.pieces.findall(lower)
         if not self.special or not self.specials.search(text):
             return self.pieces.findall(self.normalize(text))
         words, last = [], 0
@@ -168,8 +174,15 @@ class WordEndTokenizer:
 
 @lru_cache(maxsize=2)
 def _tokenizer(content: str) -> WordEndTokenizer:
-    """One tokenizer per Python worker."""
-    return WordEndTokenizer(content)
+    """One tokenizer per Python worker.
+
+    Its memory holds millions of strings and no cycles, so the search for cycles would
+    only cost time: it leaves out what exists and runs rarely.
+    """
+    tokenizer = WordEndTokenizer(content)
+    gc.freeze()
+    gc.set_threshold(1_000_000, 50, 1000)
+    return tokenizer
 
 
 def encode_texts(df: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
