@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigia.llm.checkpoints import saved
+
 
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """Relink every node's neighbours to the smallest node around it.
@@ -33,10 +35,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpointed to the shared folder, so lineage stays short and a lost executor
     costs one round at most.
     """
-    links = links.where("a != b").checkpoint()
+    links = saved(links.where("a != b"))
     seen = None
     while True:
-        links = _to_smallest(_to_smallest(links, larger=True), larger=False).checkpoint()
+        links = saved(_to_smallest(_to_smallest(links, larger=True), larger=False))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

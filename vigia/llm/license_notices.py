@@ -16,8 +16,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.llm.checkpoints import saved
 from vigia.llm.literal_table import literal_table
-from vigia.session import checkpoint_root
 
 #: Phrases that name a license wherever their words stand together.
 PHRASES = {
@@ -83,15 +83,13 @@ def matching_lines(documents: DataFrame, notices: list[tuple[str, str]] = NOTICE
     what gets counted and ordered.
     """
     spark = documents.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     known = [(label, words) for label, notice in notices if (words := _words(notice))]
     vocabulary = sorted({w for _, words in known for w in words})
     fewest = min(_needed(words, containment) for _, words in known)
     line = F.posexplode(F.split(F.lower(text), r"\n")).alias("line", "content")
     shared = F.array_intersect(_literal(vocabulary), F.split("content", _GAP))
-    lines = (documents.select(F.col(key), line).where(F.length("content") > 0)
-             .select(key, "line", shared.alias("words")).where(F.size("words") >= fewest).checkpoint())
+    lines = saved(documents.select(F.col(key), line).where(F.length("content") > 0)
+                  .select(key, "line", shared.alias("words")).where(F.size("words") >= fewest))
     counts = {r["word"]: r["count"] for r in lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     rows = []

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.llm.arrow_columns import text_chunks
+from vigia.llm.checkpoints import saved
 from vigia.llm.components import connected_components
 from vigia.llm.text_bytes import TextSlice, mix, slices, word_hashes, words
-from vigia.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 #: Share of aligned shingles among all different ones from which texts are near-duplicates.
@@ -172,14 +172,11 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     words, so null, empty and word-less texts are all equal.  Rows that repeat an id
     count once; rows without an id are left out.
     """
-    spark = documents.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     documents = documents.where(F.col(key).isNotNull())
-    sketched = sketches(documents, key, text).checkpoint()
+    sketched = saved(sketches(documents, key, text))
     texts = (sketched.groupBy("digest", "shingles")
              .agg(F.min(F.struct("id", "keys")).alias("first")).select("digest", "shingles", "first.*"))
-    pairs = _candidates(texts, similarity).checkpoint()
+    pairs = saved(_candidates(texts, similarity))
     plain = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     classes = connected_components(_verify(pairs, plain, similarity).select("a", "b"))
     firsts = (texts.select("digest", "shingles", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.llm.arrow_columns import with_arrow_columns
+from vigia.llm.checkpoints import saved
 from vigia.llm.text_bytes import SPACE, Tally, TextSlice, endings, mix, slices
 from vigia.operators.joins import bounded_broadcast
-from vigia.session import checkpoint_root
 
 #: Bytes of an n-gram, the predicted one included.
 ORDER = 6
@@ -219,10 +219,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic")
     classes = {bool(r[0]) for r in labelled.select(F.col(label) == 1).distinct().collect()}
     if len(classes) < 2:
         return None
-    spark = labelled.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    ratios = _ratio_table(_ratio_rows(count_grams(labelled, text, label).checkpoint()))
+    ratios = _ratio_table(_ratio_rows(saved(count_grams(labelled, text, label))))
     histogram = (_with_evidence(labelled, ratios, text, "evidence")
                  .groupBy(F.round("evidence", 2).alias("evidence"))
                  .agg(F.count_if(F.col(label) == 1).alias("toxic"), F.count_if(F.col(label) != 1).alias("ordinary"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.llm.checkpoints import saved
 from vigia.operators.joins import bounded_broadcast
 from vigia.session import output_dir
 
@@ -62,7 +63,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     plain = pages.select(F.col(key).cast("long").alias("page"), F.col(url).alias("url"),
                          F.coalesce(F.col(payload), F.lit("")).alias("body"))
     digest = payload_digest(F.col("body").cast("binary"))
-    sums = plain.where(F.octet_length("body") >= revisit_bytes).select("page", digest.alias("digest"))
+    sums = saved(plain.where(F.octet_length("body") >= revisit_bytes)
+                 .select("page", F.unhex(F.sha1(F.col("body").cast("binary"))).alias("digest")))
     firsts = sums.groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = sums.join(firsts, "digest").where("page != first").select("page", "first")
     rows = plain.withColumn("digest", digest).join(bounded_broadcast(revisits), "page", "left")
@@ -170,10 +172,11 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_dir(spark, "web_archive")
     write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), path)
     page = F.col("metadata.fields")["page-id"].cast("long")
-    captures = assemble_captures(read_records(spark, path, payloads=False)).select(
+    captures = assemble_captures(saved(read_records(spark, path, payloads=False))).select(
         page.alias("page_id"), "record_id", "record_type", "refers_to", "payload_digest", "payload_bytes")
     stored = captures.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"), F.col("payload_bytes").alias("first_bytes"))
-    return captures.join(stored, "refers_to", "left").select(
+        F.col("record_id").alias("stored_in"), F.col("page_id").alias("first_page"), F.col("payload_bytes").alias("first_bytes"))
+    # a response is stored in itself, so the join has no common key for all of them
+    return captures.withColumn("stored_in", F.coalesce("refers_to", "record_id")).join(stored, "stored_in", "left").select(
         "page_id", F.coalesce("first_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type",
-        F.col("first_page").alias("refers_to"))
+        F.when(F.col("record_type") == "revisit", F.col("first_page")).alias("refers_to"))
