@@ -4,6 +4,7 @@ never double count and reset an output whose columns changed."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import os
 import tempfile
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vigia.plans import admissions, ingest, swath
 from vigia.sources import admissions as files
+from vigia.sources import sinks
 from vigia.sources.tables import read_table
 from vigia.streaming import admissions as admissions_streaming
 from vigia.streaming import weather as weather_streaming
@@ -104,3 +106,55 @@ def test_stream_replay_after_stop_before_commit(spark, small):
     replayed = _rows(admissions_streaming.admissions_stream(spark, small, state_path=state),
                      ["codigo_ibge", "date"])
     assert replayed == first
+
+
+def _day_rows(spark, calls):
+    def build(first, last):
+        calls.append((first, last))
+        days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")
+        return spark.range(1).select(days, F.lit(1).alias("n"))
+    return build
+
+
+def test_day_append_fills_every_missing_day(spark):
+    path, calls = tempfile.mkdtemp(prefix="days-") + "/out", []
+    day = lambda d: dt.date(2023, 12, d)
+    sinks.append_daily(spark, _day_rows(spark, calls), ["date", "n"], day(10), day(12), path)
+    sinks.append_daily(spark, _day_rows(spark, calls), ["date", "n"], day(20), day(21), path)
+    whole = sinks.append_daily(spark, _day_rows(spark, calls), ["date", "n"], day(1), day(25), path, days_per_batch=6)
+    assert sorted(r.date.day for r in whole.collect()) == list(range(1, 26))
+    assert [(a.day, b.day) for a, b in calls[2:]] == [(1, 6), (7, 9), (13, 18), (19, 19), (22, 25)]
+
+
+def test_day_append_resumes_after_a_stop_between_batches(spark):
+    path, calls = tempfile.mkdtemp(prefix="days-") + "/out", []
+    good = _day_rows(spark, calls)
+
+    def stops(first, last):
+        if first.day > 3:
+            raise RuntimeError("stopped")
+        return good(first, last)
+
+    with contextlib.suppress(RuntimeError):
+        sinks.append_daily(spark, stops, ["date", "n"], dt.date(2023, 1, 1), dt.date(2023, 1, 6), path, 3)
+    whole = sinks.append_daily(spark, good, ["date", "n"], dt.date(2023, 1, 1), dt.date(2023, 1, 6), path, 3)
+    assert whole.count() == 6 and len(calls) == 2
+
+
+def test_ingest_takes_late_rows(spark, odd):
+    tables, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="ingest-")
+    raw = read_table(spark, odd, "station_readings")
+    raw.limit(100).write.parquet(f"{tables}/station_readings.parquet")
+    ingest.station_readings_ingest(spark, tables, out_path=out, years_per_commit=1)
+    raw.exceptAll(raw.limit(100)).write.mode("append").parquet(f"{tables}/station_readings.parquet")
+    again = ingest.station_readings_ingest(spark, tables, out_path=out, years_per_commit=1)
+    assert again.count() == ingest.good_rows(ingest.typed_with_reason(read_table(spark, tables, "station_readings"))).count()
+
+
+def test_states_limit_records_and_municipalities(spark, odd):
+    whole = admissions.admissions_daily_job(spark, odd, start="2023-01-01", end="2023-03-31")
+    one = admissions.admissions_daily_job(spark, odd, start="2023-01-01", end="2023-03-31", states=["SP"])
+    dim = admissions.build_dim(read_table(spark, odd, "municipalities"))
+    codes = [r[0] for r in dim.where("abbrev_state = 'SP'").select("codigo_ibge").distinct().collect()]
+    assert {r[0] for r in one.select("codigo_ibge").distinct().collect()} == set(codes)
+    assert one.count() == whole.where(F.col("codigo_ibge").isin(codes)).count()

@@ -239,3 +239,22 @@ def test_spi_matches_brute_force_on_station_rows(spark):
         p = fit["q"] + (1 - fit["q"]) * _gamma_cdf(x, fit["alpha"], fit["beta"]) if x > 0 else fit["q"]
         want = NormalDist().inv_cdf(min(max(p, 0.0001), 0.9999))
         assert math.isclose(r["spi"], want, abs_tol=2e-3), (r, want)
+
+
+def test_gamma_cdf_of_large_shapes():
+    shapes = np.array([1e3, 1e4, 1e5, 1e6, 1e9])
+    middle = 0.5 + 1 / (3 * np.sqrt(2 * np.pi * shapes))
+    assert np.allclose(gamma.gamma_cdf(shapes, shapes, np.ones(5)), middle, atol=1e-7)
+    # both methods agree where they meet, away from the middle too
+    x = 1000 + np.array([-100.0, -30.0, -0.5, 0.0, 0.5, 30.0, 100.0])
+    below = gamma.gamma_cdf(x, np.full(7, 999.9999), np.ones(7))
+    assert np.allclose(gamma.gamma_cdf(x, np.full(7, 1000.0), np.ones(7)), below, atol=1e-5)
+
+
+def test_polygon_without_area_has_no_centroid(spark):
+    from vigia.operators.spatial import municipality_centroids
+    kind = "codigo_ibge string, polygons array<struct<hole: boolean, ring: array<struct<lon: double, lat: double>>>>"
+    flat = [(False, [(0.0, 0.0), (1.0, 1.0), (0.0, 0.0)])]
+    square = [(False, [(0.0, 0.0), (2.0, 0.0), (2.0, 2.0), (0.0, 2.0), (0.0, 0.0)])]
+    rows = municipality_centroids(spark.createDataFrame([("1", flat), ("2", square)], kind)).orderBy("codigo_ibge").collect()
+    assert [(r.lon, r.lat) for r in rows] == [(None, None), (1.0, 1.0)]

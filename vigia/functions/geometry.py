@@ -55,7 +55,8 @@ def _ring_sums(ring: str, fx=_identity, fy=_identity) -> str:
 def centroid_expr(polygons: str = "polygons", projection: str | None = None) -> Column:
     """Area-weighted planar centroid struct(lon, lat, area) of all parts, holes
     subtracted.  Each ring's moment is weighted by the sign that makes outer
-    rings count positive and holes negative, whatever their orientation.
+    rings count positive and holes negative, whatever their orientation.  Without
+    any area the coordinates are null.
 
     ``projection="mercator"`` computes it in the spherical Web Mercator plane
     (fields lon/lat then hold x/y metres), projecting each point as it is
@@ -69,7 +70,8 @@ def centroid_expr(polygons: str = "polygons", projection: str | None = None) ->
         f"aggregate({per_ring}, named_struct('a', 0D, 'mx', 0D, 'my', 0D), (acc, t) -> "
         f"named_struct('a', acc.a + {weight} * t.s.a2 / 2, "
         f"'mx', acc.mx + {weight} * t.s.cx6 / 6, 'my', acc.my + {weight} * t.s.cy6 / 6), "
-        f"acc -> named_struct('lon', acc.mx / acc.a, 'lat', acc.my / acc.a, 'area', acc.a))")
+        f"acc -> named_struct('lon', try_divide(acc.mx, acc.a), "
+        f"'lat', try_divide(acc.my, acc.a), 'area', acc.a))")
 
 
 def mercator_point(lon: Column, lat: Column) -> tuple[Column, Column]:

@@ -41,8 +41,8 @@ def municipality_centroids(regions: DataFrame) -> DataFrame:
     combined = per_row.groupBy("codigo_ibge").agg(
         F.sum(F.col("c.lon") * area).alias("_mx"), F.sum(F.col("c.lat") * area).alias("_my"),
         F.sum(area).alias("_a"))
-    return combined.select("codigo_ibge", (F.col("_mx") / F.col("_a")).alias("lon"),
-                           (F.col("_my") / F.col("_a")).alias("lat"))
+    return combined.select("codigo_ibge", F.try_divide("_mx", "_a").alias("lon"),
+                           F.try_divide("_my", "_a").alias("lat"))
 
 
 def municipality_bboxes(regions: DataFrame, pad: float = 0.0) -> DataFrame:

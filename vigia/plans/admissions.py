@@ -153,14 +153,18 @@ def admissions_daily_job(spark: SparkSession, tables_dir: str,
 
     Records come from the landed table, or from ``admissions_path``: monthly
     files partitioned by state and competency month, of which only the
-    folders of ``states`` (all when None) are read.
+    folders of ``states`` (all when None) are read.  With ``states`` the result
+    holds the municipalities of these states only.
     """
     adm, muni = _inputs(spark, tables_dir)
     if admissions_path is not None:
         adm = read_admissions(spark, admissions_path)
     if states is not None:
+        states = list(states)
         adm = scan(adm, states)
     filled = zero_filled(adm, muni, disease, start, end)
+    if states is not None:
+        filled = filled.where(F.col("uf").isin([s.strip().upper() for s in states]))
     path = out_path or output_dir(spark, "admissions_daily")
     return write_state_rows(filled, path, JOB_COLUMNS)
 

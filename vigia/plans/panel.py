@@ -60,25 +60,28 @@ def municipality_calendar(spark: SparkSession, tables_dir: str, start: DateLike,
 
 
 def source_tables(spark: SparkSession, tables_dir: str, names: Iterable[str], start: DateLike,
-                  end: DateLike, out_root: str | None = None) -> list[tuple[str, DataFrame]]:
+                  end: DateLike, out_root: str | None = None,
+                  disease: str = admissions.DEFAULT_DISEASE) -> list[tuple[str, DataFrame]]:
     """Run each named source job (writing its table) and return the written
-    tables, each with repeated keys collapsed."""
+    tables, each with repeated keys collapsed; ``disease`` chooses the admissions."""
     root = out_root or output_dir(spark, "panel_sources")
     out = []
     for name in names:
         if name not in SOURCE_JOBS:
             raise ValueError(f"unknown source {name!r}; known: {', '.join(SOURCE_JOBS)}")
+        options = {"disease": disease} if name == "admissions" else {}
         written = SOURCE_JOBS[name](spark, tables_dir, start=start, end=end,
-                                    out_path=f"{root}/{name}")
+                                    out_path=f"{root}/{name}", **options)
         out.append((name, pn.collapse_duplicates(written)))
     return out
 
 
 def merged(spark: SparkSession, tables_dir: str, start: DateLike, end: DateLike,
-           names: Iterable[str] = DEFAULT_SOURCES) -> tuple[DataFrame, dict[str, list[str]]]:
+           names: Iterable[str] = DEFAULT_SOURCES,
+           disease: str = admissions.DEFAULT_DISEASE) -> tuple[DataFrame, dict[str, list[str]]]:
     """(merged panel, output columns of each source after renaming)."""
     check_range(start, end)
-    sources = source_tables(spark, tables_dir, names, start, end)
+    sources = source_tables(spark, tables_dir, names, start, end, disease=disease)
     cal = municipality_calendar(spark, tables_dir, start, end)
     panel = pn.merge_sources(cal, sources)
     owned, taken = {}, set(cal.columns)
@@ -128,7 +131,7 @@ def daily_panel(spark: SparkSession, tables_dir: str, start: DateLike = PANEL_ST
     """All sources merged, forced to the 117-column template and written as
     one output per municipality named {code}_{clean name}_{disease};
     returns the written panel rows."""
-    panel, _ = merged(spark, tables_dir, start, end)
+    panel, _ = merged(spark, tables_dir, start, end, disease=disease)
     shaped = pn.apply_schema(panel.withColumn("codibge", F.col("codigo_ibge")))
     dim = municipality_dim(read_table(spark, tables_dir, "municipalities"))
     path = out_path or output_dir(spark, "daily_panel")

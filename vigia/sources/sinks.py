@@ -17,12 +17,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
                       mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
-    Rows are first hash-partitioned by the same columns so each task writes
-    few, large files per partition instead of one small file per
-    (task, partition) pair.  Overwrites are dynamic: only partitions present
+    Rows are first brought together by the same columns, so each task writes
+    few, large files instead of one small file per (task, partition) pair;
+    adaptive execution spreads a value that holds many rows over several tasks.  Overwrites are dynamic: only partitions present
     in ``df`` are replaced.
     """
-    (df.repartition(*partition_by).write.mode(mode)
+    (df.hint("rebalance", *partition_by).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -37,10 +37,7 @@ def write_state_rows(rows: DataFrame, path: str, columns: list[str]) -> DataFram
     """Write rows that carry their state column ``uf`` partitioned by state
     (unknown states under ``__unknown__``) and return them read back."""
     with_state = rows.withColumn("uf", F.coalesce(F.col("uf"), F.lit("__unknown__")))
-    # Range partitioning on (state, municipality) gives every task an even
-    # share of rows from few states, where hashing 27 states onto the tasks
-    # leaves some writing several large states alone.
-    (with_state.select(*columns, "uf").repartitionByRange("uf", "codigo_ibge")
+    (with_state.select(*columns, "uf").hint("rebalance", "uf")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("uf").parquet(path))
     return read_written(rows.sparkSession, path, columns)
@@ -112,34 +109,44 @@ def append_daily(spark: SparkSession, build: Callable[[dt.date, dt.date], DataFr
                  start: DateLike, end: DateLike, path: str, days_per_batch: int | None = None,
                  date_col: str = "date") -> DataFrame:
     """Append day partitions of ``build(first, last)`` to the output at
-    ``path`` in batches of ``days_per_batch`` days (all days in one batch when
-    None), and return the output.
-
-    A day is finished once the batch holding it is committed (a batch's day
-    partitions are published together at job commit).  A rerun starts after
-    the last finished day; each batch replaces only its own day partitions,
-    so a batch that failed half-way is simply written again.  An existing
-    output whose columns differ from ``columns`` is replaced as a whole by
-    the first batch.
+    ``path`` in batches of at most ``days_per_batch`` days (as many as are
+    missing in a row when None), and return the output.
+
+    After a batch is committed its days are recorded under the output's
+    ``_finished`` folder.  A rerun builds every day of the range that is not
+    recorded, wherever it lies, and replaces only those day partitions; a
+    batch that stopped at any point is thus written again.  An existing output
+    whose columns differ from ``columns`` is replaced as a whole by the first
+    batch, records included.
     """
     s, e = check_range(start, end)
-    step = days_per_batch or (e - s).days + 1
+    finished_path = f"{path}/_finished"
     current = existing_output(spark, path)
     reset = current is not None and sorted(current.columns) != sorted(columns)
-    first = s
-    if current is not None and not reset:
-        last_done = current.agg(F.max(date_col)).first()[0]
-        if last_done is not None and last_done >= s:
-            first = last_done + dt.timedelta(days=1)
-    while first <= e:
-        last = min(e, first + dt.timedelta(days=step - 1))
+    finished = None if reset else existing_output(spark, finished_path)
+    done = set() if finished is None else {
+        r[0] for r in finished.where(F.col("day").between(F.lit(s), F.lit(e))).select("day").distinct().collect()}
+    for first, last in missing_ranges(s, e, done, days_per_batch):
         batch = build(first, last).select(*columns)
-        writer = batch.repartition(date_col).write.mode("overwrite").partitionBy(date_col)
-        if reset:
-            writer.option("partitionOverwriteMode", "static").parquet(path)
-            reset = False
-        else:
-            writer.option("partitionOverwriteMode", "dynamic").parquet(path)
-        first = last + dt.timedelta(days=1)
+        writer = batch.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col)
+        writer.option("partitionOverwriteMode", "static" if reset else "dynamic").parquet(path)
+        reset = False
+        days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
+        spark.range(1).select(days).coalesce(1).write.mode("append").parquet(finished_path)
     return read_written(spark, path, columns).where(
         F.col(date_col).between(F.lit(s), F.lit(e)))
+
+
+def missing_ranges(start: dt.date, end: dt.date, done: set[dt.date],
+                   longest: int | None = None) -> list[tuple[dt.date, dt.date]]:
+    """Runs of days in [start, end] that are not in ``done``, each of at most ``longest`` days."""
+    runs: list[tuple[dt.date, dt.date]] = []
+    for offset in range((end - start).days + 1):
+        day = start + dt.timedelta(days=offset)
+        if day in done:
+            continue
+        if runs and (day - runs[-1][1]).days == 1 and (longest is None or (day - runs[-1][0]).days < longest):
+            runs[-1] = (runs[-1][0], day)
+        else:
+            runs.append((day, day))
+    return runs
