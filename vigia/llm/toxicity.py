@@ -99,13 +99,13 @@ def _shared_orders(grams: DataFrame) -> DataFrame:
     """``grams`` with ``lower``: the shared chance of the last byte given one byte less of context.
 
     Continuation counts of each order come from the distinct n-grams of the order
-    above; orders are discounted and interpolated down to equal chances.
+    above; orders are discounted and interpolated down to equal chances.  Each order is
+    small and used several times, so it is saved.
     """
     levels, above = {}, grams.select("gram")
     for n in range(ORDER - 1, 0, -1):
         kept = F.col("gram").bitwiseAND(F.lit((1 << (8 * n)) - 1))
-        above = above.select(kept.alias("gram")).groupBy("gram").agg(F.count("*").alias("n"))
-        levels[n] = above
+        above = levels[n] = saved(above.select(kept.alias("gram")).groupBy("gram").agg(F.count("*").alias("n")))
     lower = None
     for n in range(1, ORDER):
         level = levels[n].withColumn("context", F.shiftrightunsigned("gram", 8))
@@ -117,8 +117,8 @@ def _shared_orders(grams: DataFrame) -> DataFrame:
             level = level.withColumn("short", F.col("gram").bitwiseAND(F.lit((1 << (8 * (n - 1))) - 1)))
             level = level.join(lower.select(F.col("gram").alias("short"), F.col("p").alias("below")), "short")
             below = F.col("below")
-        lower = level.select("gram", ((F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") * below)
-                                      / F.col("all")).alias("p"))
+        lower = saved(level.select("gram", ((F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") * below)
+                                            / F.col("all")).alias("p")))
     short = F.col("gram").bitwiseAND(F.lit((1 << (8 * (ORDER - 1))) - 1))
     return (grams.withColumn("short", short)
             .join(lower.select(F.col("gram").alias("short"), F.col("p").alias("lower")), "short").drop("short"))
@@ -126,7 +126,7 @@ def _shared_orders(grams: DataFrame) -> DataFrame:
 
 def _ratio_rows(grams: DataFrame) -> DataFrame:
     """Log-likelihood ratio of each n-gram, and of each context for the bytes it was not seen with."""
-    with_context = _shared_orders(grams).withColumn("context", F.shiftrightunsigned("gram", 8))
+    with_context = saved(_shared_orders(grams).withColumn("context", F.shiftrightunsigned("gram", 8)))
     contexts = with_context.groupBy("context").agg(
         *[F.sum(c).alias(f"{c}_all") for c in ("toxic", "ordinary")],
         *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary")])
