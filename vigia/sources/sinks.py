@@ -14,15 +14,17 @@ from vigia.operators.calendar import DateLike, check_range, with_calendar
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
-                      mode: str = "overwrite") -> None:
+                      mode: str = "overwrite", few_values: bool = False) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
     Rows are first brought together by the same columns, so each task writes
-    few, large files instead of one small file per (task, partition) pair;
-    adaptive execution spreads a value that holds many rows over several tasks.  Overwrites are dynamic: only partitions present
-    in ``df`` are replaced.
+    few, large files instead of one small file per (task, partition) pair.
+    With ``few_values`` (such as states) a value may hold many rows: adaptive
+    execution then spreads it over several tasks by size.  Overwrites are
+    dynamic: only partitions present in ``df`` are replaced.
     """
-    (df.hint("rebalance", *partition_by).write.mode(mode)
+    placed = df.hint("rebalance", *partition_by) if few_values else df.repartition(*partition_by)
+    (placed.write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -49,7 +51,7 @@ def write_state_table(df: DataFrame, states: DataFrame, path: str,
     return the rows read back, in ``columns`` order."""
     with_state = df.join(states, "codigo_ibge", "left").withColumn(
         "uf", F.coalesce(F.col("uf"), F.lit("__unknown__")))
-    write_partitioned(with_state.select(*columns, "uf"), path, ["uf"])
+    write_partitioned(with_state.select(*columns, "uf"), path, ["uf"], few_values=True)
     return read_written(df.sparkSession, path, columns)
 
 
@@ -128,7 +130,7 @@ def append_daily(spark: SparkSession, build: Callable[[dt.date, dt.date], DataFr
         r[0] for r in finished.where(F.col("day").between(F.lit(s), F.lit(e))).select("day").distinct().collect()}
     for first, last in missing_ranges(s, e, done, days_per_batch):
         batch = build(first, last).select(*columns)
-        writer = batch.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col)
+        writer = batch.repartition(date_col).write.mode("overwrite").partitionBy(date_col)
         writer.option("partitionOverwriteMode", "static" if reset else "dynamic").parquet(path)
         reset = False
         days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
