@@ -90,6 +90,30 @@ def test_near_duplicates_match_brute_force(spark):
     assert found[158] == found[157]
 
 
+def test_links_inside_a_crowded_bucket(spark):
+    """Texts around one long passage share buckets whose first and last texts resemble none of the others."""
+    passage = prose(1, 120)
+    texts = [" ".join(passage + prose(100 + i, 40)) for i in range(40)]
+    texts[1:1] = [texts[20] + " more", texts[30] + " more"]
+    classes = near_duplicates.near_duplicate_classes(docs(spark, texts))
+    found = {r.doc_id: r.class_id for r in classes.collect()}
+    assert found == {i: {22: 1, 32: 2}.get(i, i) for i in range(42)}
+
+
+def test_rarest_shingles_find_all_similar_texts(spark):
+    rnd, texts = random.Random(5), []
+    for i in range(60):
+        words = prose(9, 100)
+        for _ in range(rnd.randrange(1, 5)):
+            words[rnd.randrange(100)] = f"edit{i}"
+        texts.append(" ".join(words[: rnd.randrange(85, 101)]))
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "id long, class long, text string")
+    rarest = near_duplicates._rarest_shingles(rows, 0.8)
+    found = {(r.a, r.b) for r in near_duplicates._pairs_between_classes(rarest, 0.8).collect()}
+    similar = {(a, b) for b in range(60) for a in range(b) if shingle_similarity(texts[a], texts[b]) >= 0.8}
+    assert similar and similar <= found
+
+
 def test_reordered_text_is_no_near_duplicate(spark):
     words = prose(1, 200)
     texts = [" ".join(words), " ".join(words[100:] + words[:100])]

@@ -9,6 +9,11 @@ checked against its first and its last text by an alignment of the shingle seque
 within the diagonal band that the threshold allows, and verified links are closed to
 classes.
 
+That settles buckets of similar texts.  Where a larger bucket still holds several
+classes, its members may have links that the two ends don't show.  Those texts are
+joined by their rarest shingles: two texts as similar as the threshold asks share one
+among the rarest fifth of either, whatever passages they have in common with others.
+
 Copies that are equal word for word are one text from the start.  A group of copies,
 however large, thus costs one comparison for each different text and bucket, and no
 task sees a whole group.
@@ -21,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.llm.arrow_columns import text_chunks
@@ -113,18 +118,78 @@ def sketches(documents: DataFrame, key: str = "doc_id", text: str = "text") -> D
             .mapInArrow(run, "id long, digest long, shingles long, keys array<long>"))
 
 
-def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different texts to compare: each member of a bucket with its smallest and largest id."""
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """Every membership of a text in a bucket with others: the bucket's members, smallest and largest id beside it."""
     entries = texts.select(F.col("id"), "shingles", F.posexplode("keys").alias("hash", "key"))
     ends = (entries.groupBy("hash", "key")
-            .agg(F.min(F.struct("id", "shingles")).alias("low"), F.max(F.struct("id", "shingles")).alias("high"))
+            .agg(F.count("*").alias("members"), F.min(F.struct("id", "shingles")).alias("low"),
+                 F.max(F.struct("id", "shingles")).alias("high"))
             .where("low.id < high.id"))
-    met = entries.join(ends, ["hash", "key"]).select("id", "shingles", F.explode(F.array("low", "high")).alias("end"))
+    return entries.join(ends, ["hash", "key"])
+
+
+def _candidates(buckets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different texts to compare: each member of a bucket with its smallest and largest id."""
+    met = buckets.select("id", "shingles", F.explode(F.array("low", "high")).alias("end"))
     close = F.least("shingles", "end.shingles") >= similarity * F.greatest("shingles", "end.shingles")
     return (met.where((F.col("id") != F.col("end.id")) & close)
             .select(F.least("id", "end.id").alias("a"), F.greatest("id", "end.id").alias("b")).distinct())
 
 
+def _unsettled(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts (``id``, ``class``) of buckets that hold several classes and more members than their ends can compare."""
+    members = (buckets.where("members > 3").select("hash", "key", "id")
+               .join(classes.withColumnRenamed("node", "id"), "id", "left")
+               .select("hash", "key", "id", F.coalesce("component", "id").alias("class")))
+    mixed = members.groupBy("hash", "key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    return members.join(mixed.where("low < high"), ["hash", "key"], "left_semi").select("id", "class").distinct()
+
+
+def _rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """The shingles of each text (``id``, ``class``, ``text``) that a text of the given similarity can't all lack."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_chunks(batch, "text"):
+                found = [row for piece in slices(part.column(2)) for row in _shingles(piece)]
+                offsets = np.concatenate(([0], np.cumsum([len(grams) for grams, _ in found])))
+                flat = np.concatenate([*[grams for grams, _ in found], np.zeros(0, np.uint64)]).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1),
+                     pa.array(np.array([whole for _, whole in found], np.uint64).view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))],
+                    names=["id", "class", "digest", "grams"])
+
+    rows = saved(texts.select("id", "class", "text")
+                 .mapInArrow(run, "id long, class long, digest long, grams array<long>"))
+    grams = rows.select("id", "class", "digest", F.size("grams").alias("shingles"), F.explode("grams").alias("gram"))
+    counted = grams.join(grams.groupBy("gram").agg(F.count("*").alias("texts")), "gram")
+    # a repeated row has the same shingles, so equal ones share a place
+    place = F.dense_rank().over(Window.partitionBy("id", "digest").orderBy("texts", "gram"))
+    return (counted.withColumn("place", place)
+            .where(F.col("place") <= F.floor(F.col("shingles") * (1 - similarity) + 1e-6) + 1)
+            .where("texts > 1").select("gram", "id", "class", "shingles", "place"))
+
+
+def _pairs_between_classes(rarest: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts that share a shingle of ``rarest`` but no class; texts of one class never meet.
+
+    The shorter text of a pair needs fewer of its rarest shingles than the longer one.
+    A pair goes on if the shingles that follow the shared one in both texts suffice for
+    the similarity; that holds for the first shared shingle of every similar pair.
+    """
+    share = similarity / (1 + similarity)
+    shorter = (rarest.where(F.col("place") <= F.floor(F.col("shingles") * (1 - 2 * share) + 1e-6) + 1)
+               .select("gram", F.col("class").alias("other"), F.col("id").alias("b"),
+                       F.col("shingles").alias("size"), F.col("place").alias("at")))
+    met = (rarest.join(shorter.select("gram", "other").distinct(), "gram").where("class != other")
+           .join(shorter, ["gram", "other"]))
+    common = 1 + F.least(F.col("shingles") - F.col("place"), F.col("size") - F.col("at"))
+    return (met.where((F.col("size") <= F.col("shingles"))
+                      & (common >= share * (F.col("shingles") + F.col("size")) - 1e-6))
+            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
+
+
 def aligned_similarity(left: np.ndarray, right: np.ndarray, similarity: float) -> float:
     """Aligned shingles as a share of all different ones, within the band that ``similarity`` allows.
 
@@ -176,9 +241,14 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     sketched = saved(sketches(documents, key, text))
     texts = (sketched.groupBy("digest", "shingles")
              .agg(F.min(F.struct("id", "keys")).alias("first")).select("digest", "shingles", "first.*"))
-    pairs = saved(_candidates(texts, similarity))
     plain = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    classes = connected_components(_verify(pairs, plain, similarity).select("a", "b"))
+    buckets = saved(_shared_buckets(texts))
+    classes = connected_components(_verify(saved(_candidates(buckets, similarity)), plain, similarity).select("a", "b"))
+    unsettled = saved(_unsettled(buckets, classes))
+    if not unsettled.isEmpty():
+        rarest = saved(_rarest_shingles(plain.join(unsettled, "id"), similarity))
+        more = _verify(saved(_pairs_between_classes(rarest, similarity)), plain, similarity)
+        classes = connected_components(more.select("a", "b").union(classes.select("node", "component")))
     firsts = (texts.select("digest", "shingles", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
               .select("digest", "shingles", F.coalesce("component", "id").alias("class_id")))
     return (sketched.select("id", "digest", "shingles").join(firsts, ["digest", "shingles"])
