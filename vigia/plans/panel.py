@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vigia.operators import panel as pn
 from vigia.operators.calendar import DateLike, check_range, with_calendar
-from vigia.plans import admissions, pollutants, reanalysis, swath, weather
+from vigia.plans import admissions, atmosphere, pollutants, reanalysis, swath, weather
 from vigia.session import output_dir
 from vigia.sources.regions import municipality_dim
 from vigia.sources.sinks import write_panel as sink_panel
@@ -33,24 +33,18 @@ SOURCE_JOBS: dict[str, Callable[..., DataFrame]] = {
     "reanalysis": reanalysis.reanalysis_job,
     "tropomi": swath.swath_job,
     "admissions": admissions.admissions_daily_job,
+    "omi": atmosphere.column_gas_by_municipality,
+    "modis": atmosphere.aod_by_municipality,
+    "merra2": atmosphere.aerosol_by_municipality,
 }
-DEFAULT_SOURCES = tuple(SOURCE_JOBS)
+DEFAULT_SOURCES = ("weather", "indices", "pollutants", "reanalysis", "tropomi", "admissions")
 
-# User-facing source names -> merge source; None marks sources whose inputs
-# are not landed here, which contribute their template columns as nulls.
+# User-facing source names -> merge source.
 SELECTABLE = {"inmet": "weather", "indices": "indices", "cetesb": "pollutants",
               "era5": "reanalysis", "tropomi": "tropomi", "datasus": "admissions",
-              "merra2": None, "modis": None, "omi": None}
+              "merra2": "merra2", "modis": "modis", "omi": "omi"}
 # Sources another source is computed from.
 NEEDS = {"indices": ("weather",)}
-# Template columns of the sources without landed inputs.
-UNLANDED_COLUMNS = {
-    "merra2": [c for c in pn.TEMPLATE_COLUMNS if c.startswith(
-        ("organiccarbon", "blackcarbon", "so2antropogenico", "so4antropogenico",
-         "so2biomassburning", "comerra2"))],
-    "modis": [c for c in pn.TEMPLATE_COLUMNS if c.startswith("aodterramodis")],
-    "omi": [c for c in pn.TEMPLATE_COLUMNS if c.startswith(("no2omi", "o3omi"))],
-}
 
 
 def municipality_calendar(spark: SparkSession, tables_dir: str, start: DateLike,
@@ -113,16 +107,14 @@ def select_sources(spark: SparkSession, tables_dir: str,
     unknown = [s for s in chosen if s not in SELECTABLE]
     if unknown:
         raise ValueError(f"unknown sources {unknown}; known: {', '.join(SELECTABLE)}")
-    kept = [SELECTABLE[s] for s in chosen if SELECTABLE[s]]
+    kept = [SELECTABLE[s] for s in chosen]
     run = []
-    for name in DEFAULT_SOURCES:
+    for name in SOURCE_JOBS:
         if name in kept or any(name in NEEDS.get(k, ()) for k in kept):
             run.append(name)
     panel, owned = merged(spark, tables_dir, start, end, run)
     columns = [c for name in run if name in kept for c in owned[name]]
-    nulls = [F.lit(None).cast("double").alias(c) for s in chosen if SELECTABLE[s] is None
-             for c in UNLANDED_COLUMNS[s]]
-    return panel.select(*pn.KEYS, *columns, *nulls)
+    return panel.select(*pn.KEYS, *columns)
 
 
 def daily_panel(spark: SparkSession, tables_dir: str, start: DateLike = PANEL_START,
@@ -131,7 +123,7 @@ def daily_panel(spark: SparkSession, tables_dir: str, start: DateLike = PANEL_ST
     """All sources merged, forced to the 117-column template and written as
     one output per municipality named {code}_{clean name}_{disease};
     returns the written panel rows."""
-    panel, _ = merged(spark, tables_dir, start, end, disease=disease)
+    panel, _ = merged(spark, tables_dir, start, end, SOURCE_JOBS, disease)
     shaped = pn.apply_schema(panel.withColumn("codibge", F.col("codigo_ibge")))
     dim = municipality_dim(read_table(spark, tables_dir, "municipalities"))
     path = out_path or output_dir(spark, "daily_panel")

@@ -23,6 +23,12 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 POINT = _schema(("lon", _D), ("lat", _D))
 RING_PART = _schema(("part", _I), ("hole", _B), ("ring", T.ArrayType(POINT)))
 
+AEROSOL_VARIABLES = [
+    "organiccarbonbiofuelemissions", "organiccarbonbiogenicemissions", "organiccarbonanthropogenicemissions",
+    "organiccarbonbiomassburningemissions", "blackcarbonbiomassburning", "blackcarbonbiofuel", "so2antropogenico",
+    "so4antropogenico", "so2biomassburning", "blackcarbonantrogonenico", "comerra2", "o3merra2", "aodterramodis",
+]
+
 SCHEMAS: dict[str, T.StructType] = {
     "municipalities": _schema(
         ("muni_file", _S), ("code_muni", _S), ("sidecar_code", _S), ("name_muni", _S),
@@ -49,6 +55,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "swath_pixels": _schema(
         ("granule_id", _S), ("product", _S), ("time_utc", _TS), ("latitude", _D),
         ("longitude", _D), ("qa_value", _D), ("column_value", _D)),
+    "aerosol_hourly": _schema(
+        ("valid_time", _TS), ("latitude", _D), ("longitude", _D), *[(v, _D) for v in AEROSOL_VARIABLES]),
+    "gas_grids": _schema(
+        ("granule_id", _S), ("product", _S), ("date", _F), ("latitude", _D), ("longitude", _D),
+        ("column_amount", _D)),
+    "aod_rasters": _schema(
+        ("granule_id", _S), ("date", _F), ("h", _I), ("v", _I), ("orbit", _I), ("row_no", _I), ("fill_value", _I),
+        ("scale_factor", _D), ("add_offset", _D), ("optical_depth", T.ArrayType(_I))),
     "oni_lines": _schema(("line_no", _I), ("line", _S)),
 }
 
