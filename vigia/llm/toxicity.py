@@ -3,11 +3,13 @@
 One model learns toxic texts, one ordinary texts; both predict the next byte of a
 word from the bytes before it.  They share their lower orders (continuation
 counts over both classes), so an expression that neither class has seen says
-nothing, and a rare one speaks through its parts.  A text's evidence is the
-largest log-likelihood ratio of the two models over a stretch of text, divided by
-the stretch's length: toxic expressions are local, and a long text must not dilute
-or accumulate them.  A logistic curve fitted on the labelled texts turns evidence
-into a score.
+nothing, and a rare one speaks through its parts.  The two log-likelihoods are
+compared word by word, which gives a text two kinds of evidence.  Its density is what
+its words say for the toxic model beyond ``WORD_EVIDENCE``, divided by its length in
+words, so a mild expression counts once it recurs.  Its peak is the largest mean ratio
+over a short stretch, so a long text dilutes no single insult.  Logistic
+curves turn both into scores, and the higher one counts; they are fitted on labelled
+texts that the language models haven't counted.
 """
 
 from __future__ import annotations
@@ -28,11 +30,22 @@ from vigia.operators.joins import bounded_broadcast
 #: Bytes of an n-gram, the predicted one included.
 ORDER = 6
 DISCOUNT = 0.75
-#: Bytes of the stretch that evidence is averaged over.
+#: Bytes of the stretch that a text's peak is averaged over.
 STRETCH = 8
+#: Log-likelihood ratio from which a word speaks for a toxic text.
+WORD_EVIDENCE = 2.0
+#: Added to the number of words, so that one odd word doesn't decide a short text.
+EXTRA_WORDS = 30
+#: Bytes after which a word is cut, for writing without spaces.
+LONGEST_WORD = 24
+#: One in this many labelled texts fits the curve instead of the language models.
+CURVE_SHARE = 5
 #: The model reaches tasks as a table of 2**TABLE_BITS ratios, whatever the corpus holds.
 TABLE_BITS = 22
 TOXIC_SCORE = 0.7
+#: Keeps the curve finite where evidence separates the classes fully.
+RIDGE = 1e-5
+PEAK = "__toxic_peak"
 
 #: By the distance of the last space: the bytes that an n-gram keeps.
 _CUT = np.array([(1 << 8 * (back + 1)) - 1 for back in range(ORDER)], np.uint64)
@@ -40,11 +53,11 @@ _CUT = np.array([(1 << 8 * (back + 1)) - 1 for back in range(ORDER)], np.uint64)
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios by n-gram slot (NaN: unseen), and the curve from evidence to score."""
+    """Log-likelihood ratios by n-gram slot (NaN: unseen), and slope and constant of the two curves."""
 
     ratios: np.ndarray
-    slope: float = 1.0
-    middle: float = 0.0
+    density: tuple[float, float]
+    peak: tuple[float, float]
 
 
 def _grams(piece: TextSlice) -> np.ndarray:
@@ -165,12 +178,20 @@ def _ratio_table(rows: DataFrame) -> np.ndarray:
     return table
 
 
-def _with_evidence(df: DataFrame, ratios: np.ndarray, text: str, evidence: str) -> DataFrame:
-    """``df`` with the largest mean log-likelihood ratio over a stretch of each whole text."""
+def _word_ends(letters: np.ndarray) -> np.ndarray:
+    """Positions after the last byte of each word, its space included; long words are cut."""
+    last = letters == SPACE
+    places = np.arange(len(letters))
+    begins = np.maximum.accumulate(np.where(np.concatenate(([True], last[:-1])), places, 0))
+    return np.flatnonzero(last | ((places - begins) % LONGEST_WORD == LONGEST_WORD - 1)) + 1
+
+
+def _with_evidence(df: DataFrame, ratios: np.ndarray, text: str, density: str) -> DataFrame:
+    """``df`` with the logarithm of each whole text's density, and its peak in column ``PEAK``."""
     shared = df.sparkSession.sparkContext.broadcast(ratios)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        table, found = shared.value, np.zeros(len(texts))
+        table, density, peak = shared.value, np.zeros(len(texts)), np.zeros(len(texts))
         for piece in slices(texts):
             used = np.flatnonzero(_predicts(piece))
             if not len(used):
@@ -182,49 +203,62 @@ def _with_evidence(df: DataFrame, ratios: np.ndarray, text: str, evidence: str)
             sums = np.concatenate(([0.0], np.cumsum(ratio, dtype=np.float64)))
             bounds = np.searchsorted(used, piece.starts)
             sizes = np.diff(bounds)
+
             ends = np.arange(1, len(used) + 1)
-            begins = np.maximum(ends - STRETCH, np.repeat(bounds[:-1], sizes))
-            stretch = (sums[ends] - sums[begins]) / STRETCH
+            stretch = (sums[ends] - sums[np.maximum(ends - STRETCH, np.repeat(bounds[:-1], sizes))]) / STRETCH
             rows = np.flatnonzero(sizes)
-            found[piece.first + rows] = np.maximum.reduceat(stretch, bounds[rows])
-        return [pa.array(found)]
+            peak[piece.first + rows] = np.maximum.reduceat(stretch, bounds[:-1][rows])
+
+            words = _word_ends(piece.data[used])
+            excess = np.maximum(np.diff(sums[np.concatenate(([0], words))]) - WORD_EVIDENCE, 0)
+            first = np.searchsorted(words, bounds, side="right")
+            density[piece.first : piece.last] = (np.diff(np.concatenate(([0.0], np.cumsum(excess)))[first])
+                                                 / (np.diff(first) + EXTRA_WORDS))
+        return [pa.array(np.log(np.maximum(density, 0) + 0.01)), pa.array(peak)]
 
-    return with_arrow_columns(df, text, f"`{evidence}` double", compute)
+    return with_arrow_columns(df, text, f"`{density}` double, `{PEAK}` double", compute)
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
-    """Logistic curve through a histogram; each class has the same weight, and some smoothing."""
-    scale = max(float(np.abs(evidence).max()), 1e-6)
-    x = np.stack([evidence / scale, np.ones(len(evidence))], axis=1)
-    weight = np.concatenate([toxic / toxic.sum(), ordinary / ordinary.sum()])
-    x, y = np.concatenate([x, x]), np.repeat([1.0, 0.0], len(evidence))
-    beta, ridge = np.zeros(2), np.diag([1e-3, 1e-6])
+    """Slope and constant of a logistic curve through a histogram whose weights add up to 1."""
+    x = np.stack([evidence, np.ones(len(evidence))], axis=1)
+    x, weight = np.concatenate([x, x]), np.concatenate([toxic, ordinary])
+    y = np.repeat([1.0, 0.0], len(evidence))
+    beta, ridge = np.zeros(2), np.diag([RIDGE, RIDGE / 10])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-x @ beta))
+        p = 1 / (1 + np.exp(-np.clip(x @ beta, -50, 50)))
         step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge,
                                x.T @ (weight * (y - p)) - ridge @ beta)
         beta = beta + step
         if np.abs(step).max() < 1e-8:
             break
-    slope = max(beta[0] / scale, 1e-6)
-    return float(slope), float(-beta[1] / slope)
+    return max(float(beta[0]), 0.0), float(beta[1])
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel | None:
     """Learn from every row of ``labelled`` (label 1 is toxic, 0 ordinary; null labels are left out).
 
+    Equal texts stay together on one side: counted by the language models or used for the
+    curve.  If a side lacks one of the classes, as in tiny tables, all rows serve both ends.
     Returns None if one of the classes has no rows.
     """
     labelled = labelled.where(F.col(label).isNotNull()).select(text, label)
-    classes = {bool(r[0]) for r in labelled.select(F.col(label) == 1).distinct().collect()}
-    if len(classes) < 2:
+    for_curve = F.pmod(F.xxhash64(text), F.lit(CURVE_SHARE)) == 0
+    sides = labelled.select(F.col(label) == 1, for_curve).distinct().collect()
+    if len({toxic for toxic, _ in sides}) < 2:
         return None
-    ratios = _ratio_table(_ratio_rows(saved(count_grams(labelled, text, label))))
-    histogram = (_with_evidence(labelled, ratios, text, "evidence")
-                 .groupBy(F.round("evidence", 2).alias("evidence"))
+    counted, judged = labelled, labelled
+    if len(sides) == 4:
+        counted, judged = labelled.where(~for_curve), labelled.where(for_curve)
+    ratios = _ratio_table(_ratio_rows(saved(count_grams(counted, text, label))))
+    histogram = (_with_evidence(judged, ratios, text, "density")
+                 .groupBy(F.round("density", 1).alias("density"), F.round(PEAK, 1).alias("peak"))
                  .agg(F.count_if(F.col(label) == 1).alias("toxic"), F.count_if(F.col(label) != 1).alias("ordinary"))
-                 .orderBy("evidence").toPandas())
-    return ToxicityModel(ratios, *_fit_curve(*(histogram[c].to_numpy(float) for c in histogram)))
+                 .orderBy("density", "peak").toPandas())
+    density, peak, toxic, ordinary = (histogram[c].to_numpy(float) for c in histogram)
+    # A single peak must outweigh the rarity of toxic texts; density is judged as if both classes were equally common.
+    return ToxicityModel(ratios, _fit_curve(density, toxic / toxic.sum() / 2, ordinary / ordinary.sum() / 2),
+                         _fit_curve(peak, toxic / (toxic + ordinary).sum(), ordinary / (toxic + ordinary).sum()))
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel | None, text: str = "text",
@@ -236,7 +270,9 @@ def score_toxicity(df: DataFrame, model: ToxicityModel | None, text: str = "text
     if model is None:
         return df.withColumn(score, F.lit(0.0))
     judged = _with_evidence(df, model.ratios, text, score)
-    return judged.withColumn(score, 1 / (1 + F.exp(-model.slope * (F.col(score) - model.middle))))
+    (by_density, density), (by_peak, peak) = model.density, model.peak
+    logit = F.greatest(by_density * F.col(score) + density, by_peak * F.col(PEAK) + peak)
+    return judged.withColumn(score, 1 / (1 + F.exp(-logit))).drop(PEAK)
 
 
 def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
