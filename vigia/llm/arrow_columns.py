@@ -15,23 +15,24 @@ from vigia.llm.text_bytes import raw_bytes
 CHUNK_BYTES = 1 << 23
 
 
-def text_chunks(batch: pa.RecordBatch, source: str) -> Iterator[pa.RecordBatch]:
-    """A batch cut so that its ``source`` column holds about ``CHUNK_BYTES``: results may be larger than texts."""
+def text_chunks(batch: pa.RecordBatch, source: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch cut so that its ``source`` column holds about ``size`` bytes: results may be larger than texts."""
     _, bounds = raw_bytes(batch.column(batch.schema.get_field_index(source)))
     first = 0
     while first < batch.num_rows:
-        last = int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
         last = min(max(last, first + 1), batch.num_rows)
         yield batch.slice(first, last - first)
         first = last
 
 
 def with_arrow_columns(df: DataFrame, source: str, fields: str,
-                       compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+                       compute: Callable[[pa.Array], list[pa.Array]], size: int = CHUNK_BYTES) -> DataFrame:
     """``df`` with the columns of ``fields`` (a DDL string) computed from text column ``source``.
 
     Every other column passes through unchanged, so no join back is needed.  A
-    column of ``df`` with the name of a computed one is replaced.
+    column of ``df`` with the name of a computed one is replaced.  ``compute`` sees
+    about ``size`` bytes of text at a time.
     """
     added = StructType.fromDDL(fields)
     new = {f.name.lower() for f in added}
@@ -40,7 +41,7 @@ def with_arrow_columns(df: DataFrame, source: str, fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_chunks(batch, source):
+            for part in text_chunks(batch, source, size):
                 columns = [part.column(part.schema.get_field_index(c)) for c in carried]
                 computed = compute(part.column(part.schema.get_field_index(source)))
                 yield pa.RecordBatch.from_arrays(columns + computed, names=carried + added.names)

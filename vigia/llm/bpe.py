@@ -25,7 +25,9 @@ from vigia.llm.arrow_columns import with_arrow_columns
 
 #: Text chunks whose encodings a Python worker remembers from one task to the next; the
 #: ones not met since the last so many go first.
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 400_000
+#: Bytes of text encoded together: as Python strings they take many times that.
+TOGETHER_BYTES = 1 << 21
 
 #: Control characters that Python splits at and the tokenizer doesn't.
 _RARE_SPACES = regex.compile("[\x1c-\x1f]")
@@ -199,7 +201,8 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
         counts = [i.count(" ") + 1 if i else 0 for i in ids]
         return [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
 
-    return with_arrow_columns(df, text, "n_tokens long, token_ids string, decoded string", compute)
+    return with_arrow_columns(df, text, "n_tokens long, token_ids string, decoded string", compute,
+                              TOGETHER_BYTES)
 
 
 def token_digests(documents: DataFrame, tokenizer: str) -> DataFrame:
