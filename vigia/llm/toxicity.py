@@ -32,6 +32,8 @@ ORDER = 6
 DISCOUNT = 0.75
 #: Bytes of the stretch that a text's peak is averaged over.
 STRETCH = 8
+#: Bytes of text scored together: the work takes some hundred bytes for each.
+SCORED_BYTES = 1 << 19
 #: Log-likelihood ratio from which a word speaks for a toxic text.
 WORD_EVIDENCE = 2.0
 #: Added to the number of words, so that one odd word doesn't decide a short text.
@@ -192,7 +194,7 @@ def _with_evidence(df: DataFrame, ratios: np.ndarray, text: str, density: str) -
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         table, density, peak = shared.value, np.zeros(len(texts)), np.zeros(len(texts))
-        for piece in slices(texts):
+        for piece in slices(texts, SCORED_BYTES):
             used = np.flatnonzero(_predicts(piece))
             if not len(used):
                 continue
