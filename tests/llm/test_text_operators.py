@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -55,6 +56,27 @@ def test_toxicity_learns_marked_expressions(spark):
     assert max(scores[20:]) < toxicity.TOXIC_SCORE
 
 
+def test_every_expression_keeps_its_own_ratio(spark):
+    rows = spark.range(400_000).selectExpr("id * 7919 AS key", "double(id) AS ratio", "1L AS n")
+    table = toxicity._share_ratios(rows).shared
+    keys = np.arange(400_000, dtype=np.uint64) * np.uint64(7919)
+    assert (table.find(keys) == np.arange(400_000)).all()
+    assert np.isnan(table.find(keys + np.uint64(1))).all()
+
+
+def test_toxicity_is_the_same_when_rare_ratios_are_joined(spark, monkeypatch):
+    # "zorgbat" is a made-up insult
+    texts = [" ".join(prose(i, 40) + ["zorgbat"] * (i % 4 == 0)) for i in range(80)] + ODD_TEXTS[:-1]
+    table = docs(spark, texts, toxic=[int(i % 4 == 0) for i in range(len(texts))])
+    scores = []
+    for limit in (toxicity.SHARED_RATIOS, 1000, 0):
+        monkeypatch.setattr(toxicity, "SHARED_RATIOS", limit)
+        model = toxicity.fit_toxicity(table)
+        assert (model.ratios.rest is None) == (limit > 1000)
+        scores.append([r.score for r in toxicity.score_toxicity(table, model).orderBy("doc_id").collect()])
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
+
+
 def test_toxicity_needs_both_classes(spark):
     assert toxicity.fit_toxicity(docs(spark, ["a b"], toxic=[0])) is None
     assert toxicity.score_toxicity(docs(spark, ["a b"]), None).first().score == 0

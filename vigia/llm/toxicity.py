@@ -19,10 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.arrow_columns import with_arrow_columns
+from vigia.llm.arrow_columns import text_chunks, with_arrow_columns
 from vigia.llm.checkpoints import saved
 from vigia.llm.text_bytes import SPACE, Tally, TextSlice, endings, mix, slices
 from vigia.operators.joins import bounded_broadcast
@@ -42,22 +43,64 @@ EXTRA_WORDS = 30
 LONGEST_WORD = 24
 #: One in this many labelled texts fits the curve instead of the language models.
 CURVE_SHARE = 5
-#: The model reaches tasks as a table of 2**TABLE_BITS ratios, whatever the corpus holds.
-TABLE_BITS = 22
+#: Ratios sent to every task, about 16 bytes each; the rarer rest of a larger model is joined to the texts.
+SHARED_RATIOS = 4_000_000
 TOXIC_SCORE = 0.7
 #: Keeps the curve finite where evidence separates the classes fully.
 RIDGE = 1e-5
 PEAK = "__toxic_peak"
+_ROW, _FOUND = "__toxic_row", "__toxic_ratios"
 
 #: By the distance of the last space: the bytes that an n-gram keeps.
 _CUT = np.array([(1 << 8 * (back + 1)) - 1 for back in range(ORDER)], np.uint64)
+#: Tells the key of a context from that of an n-gram.
+_CONTEXT = 1 << 8 * ORDER
+
+
+class RatioTable:
+    """Log-likelihood ratios by exact key, in buckets of hashed keys that hold less than one key on average."""
+
+    def __init__(self, keys: np.ndarray, ratios: np.ndarray):
+        bits = len(keys).bit_length()
+        self.shift = np.uint64(63 - bits)
+        buckets = self._buckets(keys)
+        order = np.argsort(buckets, kind="stable")
+        self.keys, self.ratios = keys[order], ratios[order].astype(np.float32)
+        sizes = np.bincount(buckets, minlength=1 << (bits + 1))
+        self.begins = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+
+    def _buckets(self, keys: np.ndarray) -> np.ndarray:
+        return (mix(keys) >> self.shift).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The ratio of each key, NaN for those that the table lacks."""
+        ratios = np.full(len(keys), np.nan, np.float32)
+        buckets = self._buckets(keys)
+        at, end = self.begins[buckets], self.begins[buckets + 1]
+        left = np.flatnonzero(at < end)
+        while len(left):
+            place = at[left]
+            same = self.keys[place] == keys[left]
+            ratios[left[same]] = self.ratios[place[same]]
+            left = left[~same]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return ratios
+
+
+@dataclass
+class Ratios:
+    """The ratios that every task gets, and the rows (``key``, ``ratio``) of the rarer ones, if there are more."""
+
+    shared: RatioTable
+    rest: DataFrame | None
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios by n-gram slot (NaN: unseen), and slope and constant of the two curves."""
+    """Log-likelihood ratios of n-grams and contexts, and slope and constant of the two curves."""
 
-    ratios: np.ndarray
+    ratios: Ratios
     density: tuple[float, float]
     peak: tuple[float, float]
 
@@ -74,10 +117,9 @@ def _predicts(piece: TextSlice) -> np.ndarray:
     return ~(space & np.concatenate(([True], space[:-1])))
 
 
-def _slots(codes: np.ndarray, context: bool) -> np.ndarray:
-    """Slots of n-grams, or of their contexts, in the ratio table."""
-    salt = np.uint64(0x5851F42D4C957F2D if context else 0)
-    return (mix(codes ^ salt) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+def _context_keys(grams: np.ndarray) -> np.ndarray:
+    """Keys of the contexts that n-grams end."""
+    return grams >> np.uint64(8) | np.uint64(_CONTEXT)
 
 
 def count_grams(labelled: DataFrame, text: str, label: str) -> DataFrame:
@@ -140,7 +182,7 @@ def _shared_orders(grams: DataFrame) -> DataFrame:
 
 
 def _ratio_rows(grams: DataFrame) -> DataFrame:
-    """Log-likelihood ratio of each n-gram, and of each context for the bytes it was not seen with."""
+    """Log-likelihood ratio of each n-gram, and of each context for the bytes it was not seen with, by ``key``."""
     with_context = saved(_shared_orders(grams).withColumn("context", F.shiftrightunsigned("gram", 8)))
     contexts = with_context.groupBy("context").agg(
         *[F.sum(c).alias(f"{c}_all") for c in ("toxic", "ordinary")],
@@ -154,30 +196,25 @@ def _ratio_rows(grams: DataFrame) -> DataFrame:
         return F.coalesce(seen, F.lit(0.0)) + unseen(c) * F.col("lower")
 
     whole = with_context.join(contexts, "context").select(
-        "gram", F.lit(False).alias("context"), F.log(chance("toxic") / chance("ordinary")).alias("ratio"),
+        F.col("gram").alias("key"), F.log(chance("toxic") / chance("ordinary")).alias("ratio"),
         (F.col("toxic") + F.col("ordinary")).alias("n"))
     return whole.unionByName(contexts.select(
-        F.col("context").alias("gram"), F.lit(True).alias("context"),
+        F.col("context").bitwiseOR(F.lit(_CONTEXT)).alias("key"),
         F.log(unseen("toxic") / unseen("ordinary")).alias("ratio"),
         (F.col("toxic_all") + F.col("ordinary_all")).alias("n")))
 
 
-def _ratio_table(rows: DataFrame) -> np.ndarray:
-    """Ratios by slot; where n-grams share one, their mean weighted by occurrences."""
-
-    def slot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch.column(0).to_numpy().view(np.uint64)
-            context = batch.column(1).to_numpy(zero_copy_only=False)
-            slots = np.where(context, _slots(codes, True), _slots(codes, False))
-            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column(2), batch.column(3)],
-                                             names=["slot", "ratio", "n"])
-
-    found = (rows.mapInArrow(slot, "slot long, ratio double, n long").groupBy("slot")
-             .agg((F.sum(F.col("ratio") * F.col("n")) / F.sum("n")).cast("float").alias("ratio")).toArrow())
-    table = np.full(1 << TABLE_BITS, np.nan, np.float32)
-    table[found["slot"].to_numpy()] = found["ratio"].to_numpy()
-    return table
+def _share_ratios(rows: DataFrame) -> Ratios:
+    """All ratios for every task if they are at most ``SHARED_RATIOS``, else those of the most frequent keys."""
+    rows = saved(rows.select("key", F.col("ratio").cast("float").alias("ratio"), F.length(F.bin("n")).alias("digits")))
+    least, held, rest = 100, 0, None
+    for digits, size in rows.groupBy("digits").count().orderBy(F.desc("digits")).collect():
+        if held + size > SHARED_RATIOS:
+            rest = rows.where(F.col("digits") < least).select("key", "ratio")
+            break
+        least, held = digits, held + size
+    table = rows.where(F.col("digits") >= least).select("key", "ratio").toArrow()
+    return Ratios(RatioTable(table["key"].to_numpy().view(np.uint64), table["ratio"].to_numpy()), rest)
 
 
 def _word_ends(letters: np.ndarray) -> np.ndarray:
@@ -188,20 +225,53 @@ def _word_ends(letters: np.ndarray) -> np.ndarray:
     return np.flatnonzero(last | ((places - begins) % LONGEST_WORD == LONGEST_WORD - 1)) + 1
 
 
-def _with_evidence(df: DataFrame, ratios: np.ndarray, text: str, density: str) -> DataFrame:
+def _with_rare_ratios(df: DataFrame, ratios: Ratios, shared: Broadcast, text: str) -> DataFrame:
+    """``df`` with the ratios in column ``_FOUND`` that its texts need beyond the shared ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
+        for batch in batches:
+            for part in text_chunks(batch, "text", SCORED_BYTES):
+                ids = part.column(0).to_numpy()
+                for piece in slices(part.column(1), SCORED_BYTES):
+                    used = np.flatnonzero(_predicts(piece))
+                    grams = _grams(piece)[used]
+                    lacking = np.isnan(table.find(grams))
+                    grams, rows = grams[lacking], piece.rows_of(used[lacking])
+                    keys, rows = np.concatenate((grams, _context_keys(grams))), np.tile(rows, 2)
+                    order = np.lexsort((keys, rows))
+                    keys, rows = keys[order], rows[order]
+                    new = np.ones(len(keys), bool)
+                    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[piece.first + rows[new]]), pa.array(keys[new].view(np.int64))], names=[_ROW, "key"])
+
+    rows = saved(df.withColumn(_ROW, F.monotonically_increasing_id()))
+    found = (rows.select(_ROW, F.col(text).alias("text")).mapInArrow(run, f"{_ROW} long, key long")
+             .join(ratios.rest, "key").groupBy(_ROW).agg(F.collect_list(F.struct("key", "ratio")).alias(_FOUND)))
+    return rows.join(found, _ROW, "left").drop(_ROW)
+
+
+def _with_evidence(df: DataFrame, ratios: Ratios, text: str, density: str) -> DataFrame:
     """``df`` with the logarithm of each whole text's density, and its peak in column ``PEAK``."""
-    shared = df.sparkSession.sparkContext.broadcast(ratios)
+    shared = df.sparkSession.sparkContext.broadcast(ratios.shared)
 
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        table, density, peak = shared.value, np.zeros(len(texts)), np.zeros(len(texts))
+    def compute(texts: pa.Array, rare: pa.Array | None = None) -> list[pa.Array]:
+        tables, density, peak = [shared.value], np.zeros(len(texts)), np.zeros(len(texts))
+        if rare is not None:
+            keys, first = np.unique(rare.flatten().field("key").to_numpy().view(np.uint64), return_index=True)
+            tables.append(RatioTable(keys, rare.flatten().field("ratio").to_numpy()[first]))
         for piece in slices(texts, SCORED_BYTES):
             used = np.flatnonzero(_predicts(piece))
             if not len(used):
                 continue
             grams = _grams(piece)[used]
-            ratio = table[_slots(grams, False)]
-            unseen = np.flatnonzero(np.isnan(ratio))
-            ratio[unseen] = np.nan_to_num(table[_slots(grams[unseen] >> np.uint64(8), True)])
+            ratio = np.full(len(grams), np.nan, np.float32)
+            for keys in (lambda own: own, _context_keys):
+                for table in tables:
+                    unseen = np.flatnonzero(np.isnan(ratio))
+                    ratio[unseen] = table.find(keys(grams[unseen]))
+            ratio = np.nan_to_num(ratio)
             sums = np.concatenate(([0.0], np.cumsum(ratio, dtype=np.float64)))
             bounds = np.searchsorted(used, piece.starts)
             sizes = np.diff(bounds)
@@ -218,7 +288,10 @@ def _with_evidence(df: DataFrame, ratios: np.ndarray, text: str, density: str) -
                                                  / (np.diff(first) + EXTRA_WORDS))
         return [pa.array(np.log(np.maximum(density, 0) + 0.01)), pa.array(peak)]
 
-    return with_arrow_columns(df, text, f"`{density}` double, `{PEAK}` double", compute)
+    fields = f"`{density}` double, `{PEAK}` double"
+    if ratios.rest is None:
+        return with_arrow_columns(df, text, fields, compute)
+    return with_arrow_columns(_with_rare_ratios(df, ratios, shared, text), text, fields, compute, SCORED_BYTES, (_FOUND,))
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
@@ -252,7 +325,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic")
     counted, judged = labelled, labelled
     if len(sides) == 4:
         counted, judged = labelled.where(~for_curve), labelled.where(for_curve)
-    ratios = _ratio_table(_ratio_rows(saved(count_grams(counted, text, label))))
+    ratios = _share_ratios(_ratio_rows(saved(count_grams(counted, text, label))))
     histogram = (_with_evidence(judged, ratios, text, "density")
                  .groupBy(F.round("density", 1).alias("density"), F.round(PEAK, 1).alias("peak"))
                  .agg(F.count_if(F.col(label) == 1).alias("toxic"), F.count_if(F.col(label) != 1).alias("ordinary"))
