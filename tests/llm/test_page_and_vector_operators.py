@@ -87,6 +87,21 @@ def test_license_phrases_and_notices(spark):
     assert rows[5].labels == "gpl-3" and rows[0].labels == "mit" and rows[6].labels == ""
 
 
+def test_notices_wrapped_over_lines(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+        // of this software and associated documentation files (the "Software"), to deal
+        // in the Software without restriction, including without limitation the rights"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+        modification, are permitted provided that the following conditions are met:"""
+    filler = "some other words\n" * 9
+    scattered = "\n".join(word + " and so on" * 20 for word in bsd.split())
+    texts = [mit, filler + mit, bsd, filler * 3 + bsd + filler, scattered, "\n", filler, "Licensed under\nCC BY-NC\n4.0"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = license_notices.license_labels(table).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["mit", "mit", "bsd", "bsd", "", "", "", "cc-by-nc"]
+    assert rows[0].score == rows[2].score == 1
+
+
 def test_notice_join_equals_brute_force(spark):
     words = "licensed under the apache license version 2 0 gnu mit by cc work is this released".split()
     rng = np.random.default_rng(1)

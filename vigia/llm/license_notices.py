@@ -1,11 +1,12 @@
-"""Find license notices in documents: fixed phrases, and lines that contain most of a known notice.
-
-Lines and notices are compared as sets of words.  The join is exact: words are ordered
-from rare to frequent over all candidate lines, so a line that holds the threshold's
-share of a notice must share one of the notice's first, rarest words (prefix filter),
-have enough words itself (length filter) and enough of them left after the shared one
-(positional filter).  What remains is counted word by word.  Everything runs as
-DataFrame expressions.
+"""Find license notices in documents: fixed phrases, and passages that contain most of a known notice.
+
+A passage is a line, however long, or a window of about the notice's length that may
+run across line ends, since notices are often wrapped.  Passages and notices are
+compared as sets of words.  The join is exact: words are ordered from rare to frequent
+over all candidates, so a passage that holds the threshold's share of a notice must
+share one of the notice's first, rarest words (prefix filter), have enough words itself
+(length filter) and enough of them left after the shared one (positional filter).  What
+remains is counted word by word.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ NOTICES = [
             "provided that the following conditions are met"),
 ]
 
-#: Share of a notice's different words that a line must hold.
+#: Share of a notice's different words that a passage must hold.
 CONTAINMENT = 0.8
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -75,6 +76,49 @@ def phrase_places(text: Column, phrase: str) -> Column:
     return F.when(text.rlike(_GAP.join(words)), places).otherwise(F.array().cast("array<int>"))
 
 
+def _known(notices: list[tuple[str, str]], containment: float) -> list[tuple[str, list[str], int]]:
+    """Label, different words and window of each notice.
+
+    A window has room for as large a share of added words as may be missing.
+    """
+    return [(label, words, math.ceil(len(re.findall(WORD, notice.lower())) / containment))
+            for label, notice in notices if (words := _words(notice))]
+
+
+def _containing(passages: DataFrame, known: list[tuple[str, list[str], int]], containment: float, key: str,
+                place: str) -> DataFrame:
+    """Passages (``key``, ``place``, ``words``) that hold enough of a notice, with its share.
+
+    If passages have a ``window``, they only count for notices of that window, and the
+    words must lie within so many words of their ``content``.
+    """
+    passages = saved(passages)
+    vocabulary = sorted({w for _, words, _ in known for w in words})
+    counts = {r["word"]: r["count"] for r in passages.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
+    order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
+    rows = []
+    for number, (label, words, window) in enumerate(known):
+        words = sorted(words, key=order.index)
+        needed = _needed(words, containment)
+        rows += [(number, label, words, needed, window, at, word) for at, word in enumerate(words[: len(words) - needed + 1])]
+    prefixes = literal_table(passages.sparkSession, rows,
+                             ["notice", "label", "notice_words", "needed", "notice_window", "notice_place", "word"])
+    ordered = passages.withColumn("words", F.array_intersect(_literal(order), "words"))
+    met = (ordered.select("*", F.posexplode("words").alias("word_place", "word"))
+           .join(F.broadcast(prefixes), "word"))
+    left = F.least(F.size("words") - F.col("word_place"), F.size("notice_words") - F.col("notice_place"))
+    held = F.size(F.array_intersect("notice_words", "words"))
+    met = met.where((F.size("words") >= F.col("needed")) & (F.col("notice_place") + left >= F.col("needed")))
+    if "window" in passages.columns:
+        met = met.where("window = notice_window")
+        starts = F.sequence(F.lit(1), F.greatest(F.size("content") - F.col("window") + 1, F.lit(1)))
+        held = F.array_max(F.transform(starts, lambda at: F.size(
+            F.array_intersect("notice_words", F.slice("content", at, F.col("window"))))))
+    return (met.withColumn("held", held).where("held >= needed")
+            .groupBy(key, place, "notice", "label")
+            .agg(F.max(F.col("held") / F.size("notice_words")).alias("share")))
+
+
 def matching_lines(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES,
                    containment: float = CONTAINMENT, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every line that holds at least ``containment`` of a notice's words: document, line, notice, share.
@@ -82,38 +126,51 @@ def matching_lines(documents: DataFrame, notices: list[tuple[str, str]] = NOTICE
     ``notices`` is a short list held in the plan; its words, not the corpus's, are
     what gets counted and ordered.
     """
-    spark = documents.sparkSession
-    known = [(label, words) for label, notice in notices if (words := _words(notice))]
-    vocabulary = sorted({w for _, words in known for w in words})
-    fewest = min(_needed(words, containment) for _, words in known)
+    known = _known(notices, containment)
+    vocabulary = sorted({w for _, words, _ in known for w in words})
+    fewest = min(_needed(words, containment) for _, words, _ in known)
     line = F.posexplode(F.split(F.lower(text), r"\n")).alias("line", "content")
     shared = F.array_intersect(_literal(vocabulary), F.split("content", _GAP))
-    lines = saved(documents.select(F.col(key), line).where(F.length("content") > 0)
-                  .select(key, "line", shared.alias("words")).where(F.size("words") >= fewest))
-    counts = {r["word"]: r["count"] for r in lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
-    order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
-    rows = []
-    for number, (label, words) in enumerate(known):
-        words = sorted(words, key=order.index)
-        needed = _needed(words, containment)
-        rows += [(number, label, words, needed, place, word) for place, word in enumerate(words[: len(words) - needed + 1])]
-    prefixes = literal_table(spark, rows, ["notice", "label", "notice_words", "needed", "notice_place", "word"])
-    ordered = lines.select(key, "line", F.array_intersect(_literal(order), "words").alias("words"))
-    met = (ordered.select(key, "line", "words", F.posexplode("words").alias("place", "word"))
-           .join(F.broadcast(prefixes), "word"))
-    left = F.least(F.size("words") - F.col("place"), F.size("notice_words") - F.col("notice_place"))
-    share = F.size(F.array_intersect("notice_words", "words"))
-    return (met.where((F.size("words") >= F.col("needed")) & (F.col("notice_place") + left >= F.col("needed")))
-            .where(share >= F.col("needed"))
-            .groupBy(key, "line", "notice", "label")
-            .agg(F.max(share / F.size("notice_words")).alias("share")))
+    lines = (documents.select(F.col(key), line).where(F.length("content") > 0)
+             .select(key, "line", shared.alias("words")).where(F.size("words") >= fewest))
+    return _containing(lines, known, containment, key, "line")
+
+
+def matching_windows(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES,
+                     containment: float = CONTAINMENT, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Places in texts of several lines where a notice stands, wrapped or not: document, first word, notice, share.
+
+    Blocks of two windows less a word begin at every window's length, so each window
+    lies whole in one of them; ``start`` is the first word of the block.
+    """
+    known = _known(notices, containment)
+
+    def blocks(held: Column, window: int) -> Column:
+        own = [words for _, words, size in known if size == window]
+        vocabulary = _literal(sorted({w for words in own for w in words}))
+        fewest = min(_needed(words, containment) for words in own)
+
+        def content(start: Column) -> Column:
+            return F.slice(held, start + 1, 2 * window - 1)
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(held), F.lit(window)),
+                          lambda start: F.size(F.array_intersect(vocabulary, content(start))) >= fewest)
+        return F.transform(starts, lambda start: F.struct(
+            F.lit(window).alias("window"), start.alias("start"), content(start).alias("content"),
+            F.array_intersect(vocabulary, content(start)).alias("words")))
+
+    windows = sorted({window for _, _, window in known})
+    # the outer array gives the split text a name, so that it is split once
+    found = F.transform(F.array(split_words(F.lower(text))), lambda held: F.concat(*[blocks(held, w) for w in windows]))[0]
+    wrapped = documents.where(F.col(text).contains("\n")).select(F.col(key), F.explode(found).alias("block"))
+    return _containing(wrapped.select(key, "block.*"), known, containment, key, "start")
 
 
 def license_labels(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: number of words, places of license phrases, labels and the best share of a notice.
 
     Null and empty texts have no words and no labels.  The score is 1 where a phrase
-    stands, else the largest share of a notice that a line holds, else 0.
+    stands, else the largest share of a notice that a passage holds, else 0.
     """
     lowered = F.lower(F.coalesce(F.col(text), F.lit("")))
     places = {phrase: f"__places_{number}" for number, phrase in enumerate(PHRASES)}
@@ -125,7 +182,8 @@ def license_labels(documents: DataFrame, key: str = "doc_id", text: str = "text"
     base = base.select(key, "n_words", F.size(every).cast("long").alias("n_base"),
                        F.array_min(every).cast("long").alias("first_word"),
                        F.array_max(every).cast("long").alias("last_word"), F.array_sort(F.array_distinct(named)).alias("named"))
-    notices = (matching_lines(documents, key=key, text=text).groupBy(key)
+    passages = [found(documents, key=key, text=text).select(key, "label", "share") for found in (matching_lines, matching_windows)]
+    notices = (passages[0].unionByName(passages[1]).groupBy(key)
                .agg(F.collect_set("label").alias("found"), F.max("share").alias("share")))
     joined = base.join(notices, key, "left")
     labels = F.array_sort(F.array_union("named", F.coalesce("found", F.array().cast("array<string>"))))
