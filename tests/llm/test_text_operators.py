@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vigia.llm import benchmark_overlap, bpe, language_id, near_duplicates, toxicity
@@ -45,6 +46,24 @@ def test_no_language_without_training_rows(spark):
     assert language_id.identify(docs(spark, ["some text"]), profiles).first().lang_pred == "und"
 
 
+def test_texts_in_no_known_language_go(spark, small):
+    known = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", "lang")
+    short = known.selectExpr("doc_id + 1000000 AS doc_id", "array_join(slice(split(text, ' '), 5, 6), ' ') AS text", "lang")
+    short = short.where("length(regexp_replace(text, '[^a-z]', '')) > 12")
+    rnd = random.Random(2)
+    # made up for the test: other languages, hexadecimal digits and random keys
+    strange = ["Сегодня хорошая погода, и мы решили пойти гулять в парк вместе с друзьями.",
+               "Σήμερα ο καιρός είναι καλός και αποφασίσαμε να πάμε μια βόλτα στο πάρκο.",
+               "今天天气很好，我们决定和朋友们一起去公园散步，因为明天会下雨。",
+               "Tänään on kaunis ilma ja päätimme lähteä kävelylle puistoon ystävien kanssa, koska huomenna sataa.",
+               " ".join(f"{rnd.getrandbits(128):032x}" for _ in range(8)),
+               " ".join("".join(rnd.choices("asdfghjklqwertyuiop", k=7)) for _ in range(25))]
+    table = known.union(short.withColumn("lang", F.lit(None))).union(
+        docs(spark, strange, lang=[None] * 6).selectExpr("-1 - doc_id", "text", "lang"))
+    kept = {r.doc_id for r in language_id.keep_identified(table).select("doc_id").collect()}
+    assert {r.doc_id for r in table.select("doc_id").collect()} - kept == set(range(-6, 0))
+
+
 def test_toxicity_learns_marked_expressions(spark):
     # "zorgbat" is a made-up insult
     texts = [" ".join(prose(i, 40) + (["zorgbat" + "xyz"[i % 3]] if i % 4 == 0 else []) + prose(500 + i, 40)) for i in range(200)]

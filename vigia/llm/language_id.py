@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.llm.arrow_columns import with_arrow_columns
+from vigia.llm.literal_table import literal_table
 from vigia.llm.text_bytes import SPACE, Tally, TextSlice, endings, slices
 
 #: N-grams a profile holds, in a language and in a document.
 PROFILE_GRAMS = 400
 UNDETERMINED = "und"
+#: Labelled texts that show how near to a profile texts of each length are.
+JUDGED_TEXTS = 20_000
 
 _DIGITS = np.zeros(256, bool)
 _DIGITS[ord("0") : ord("9") + 1] = True
@@ -165,10 +168,44 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify(documents.select("doc_id", held_out.alias("held_out"), "text"), profiles).drop("text")
 
 
+def _size_class(text: Column) -> Column:
+    """The largest k for which ``text`` has 2**k characters."""
+    return F.length(F.bin(F.length(text))) - 1
+
+
+def least_nearness(labelled: DataFrame, profiles: LanguageProfiles, text: str = "text") -> list[tuple[str, int, float]]:
+    """By language and size class, the nearness under which a text lies clearly below the labelled ones.
+
+    That is half their mean, or four standard deviations below it if this is less, as in
+    very short texts.  Beginnings of longer texts stand for short ones, and a size class
+    without texts takes the value of the one below.
+    """
+    share = min(1.0, JUDGED_TEXTS / max(labelled.count(), 1))
+    chosen = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000).where(F.length(text) > 0)
+    heads = (chosen.select(F.col(text).alias("whole"), F.explode(F.sequence(F.lit(0), _size_class(F.col(text)))).alias("size"))
+             .select("size", F.expr("substring(whole, 1, shiftleft(1, size))").alias("head")))
+    found = (identify(heads, profiles, "head", "language", "nearness").where("nearness > 0").groupBy("language", "size")
+             .agg(F.least(F.avg("nearness") / 2, F.avg("nearness") - 4 * F.stddev_pop("nearness")).alias("least")).collect())
+    known = {(r["language"], r["size"]): r["least"] for r in found}
+    rows = []
+    for language in profiles.languages:
+        least = 0.0
+        for size in range(32):
+            least = known.get((language, size), least)
+            rows.append((language, size, least))
+    return rows
+
+
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose text resembles one of the languages that the table itself labels.
 
-    Texts without letters, or without one n-gram of any profile, go.
+    Texts without letters go, as do those much farther from every profile than labelled texts of their length.
     """
-    judged = identify(documents, fit_profiles(documents), prediction="__language", score="__nearness")
-    return judged.where(F.col("__nearness") > 0).select(*documents.columns)
+    profiles = fit_profiles(documents)
+    judged = identify(documents, profiles, prediction="__language", score="__nearness").where("__nearness > 0")
+    if not profiles.languages:
+        return judged.select(*documents.columns)
+    least = literal_table(documents.sparkSession, least_nearness(documents.where("lang IS NOT NULL"), profiles),
+                          ["__language", "__size", "__least"])
+    return (judged.withColumn("__size", _size_class(F.col("text"))).join(F.broadcast(least), ["__language", "__size"])
+            .where("__nearness >= __least").select(*documents.columns))
