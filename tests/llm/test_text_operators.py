@@ -189,6 +189,16 @@ def test_benchmark_passages_with_edits(spark):
     assert benchmark_overlap.find_passages(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_passages(spark):
+    items = ["水在多少度沸腾？", "日本の首都はどこですか", "你好吗", "What is 2+2?", "Who am I", "", "?!", None]
+    texts = ["前面的话。水在多少度沸腾？后面的话", "x 日本の首都はどこですか。", "他说你好吗然后走了", "so, what is 2 2", "what is 2+23",
+             "Who am", "I see; who  am I? Who am I", None, "", "Who", "am I", "dwho am i"]
+    rows = benchmark_overlap.find_passages(docs(spark, texts), docs(spark, items).withColumnRenamed("doc_id", "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(0, 0), (1, 1), (2, 2), (3, 3), (6, 4), (6, 4)]
+    assert {texts[r.doc_id].encode()[r.start_byte : r.end_byte].decode() for r in rows if r.item_id > 1} == {
+        "你好吗", "what is 2 2", "who  am I", "Who am I"}
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -4,6 +4,9 @@ The filter rests on the q-gram lemma: a passage of m bytes with at most e edits
 at least m - q + 1 - e*q of its q-grams, and each lies within e diagonals of its
 place.  Shared q-grams are counted in overlapping bands of diagonals; regions that
 reach the bound are verified by an edit-distance alignment within the band.
+
+Very short passages are ordinary phrases once edited, so they are only found where
+their whole word sequence stands unchanged.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ Q = 8
 EDIT_SHARE = 0.1
 #: Passages whose index is sent to the tasks at once; more are searched block after block.
 BLOCK_ITEMS = 20_000
-#: Items shorter than this (folded, in bytes) are ordinary phrases and not searched.
+#: Items shorter than this (folded, in bytes) must stand unchanged, as whole words.
 SHORTEST_ITEM = 3 * Q
 
 _FILTER_BITS = 21
@@ -43,6 +46,8 @@ class PassageIndex:
     items: np.ndarray
     places: np.ndarray
     present: np.ndarray
+    #: By length: hashes of the short passages in ascending order, their bytes as numbers, and the passages.
+    short: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _single_spaced(piece: TextSlice) -> np.ndarray:
@@ -64,20 +69,51 @@ def _slots(codes: np.ndarray) -> np.ndarray:
     return (mix(codes) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
 
+def _first_bytes(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` bytes (fewer than ``SHORTEST_ITEM``) from each place on: a hash, and the bytes as three numbers."""
+    codes = np.ndarray(len(data) + SHORTEST_ITEM - Q + 1, ">u8", np.concatenate((data, np.zeros(SHORTEST_ITEM, np.uint8))),
+                       strides=(1,))
+    numbers, hashes = np.zeros((len(at), SHORTEST_ITEM // Q), np.uint64), np.zeros(len(at), np.uint64)
+    for k in range(-(-size // Q)):
+        numbers[:, k] = codes[at + k * Q].astype(np.uint64) >> np.uint64(8 * max((k + 1) * Q - size, 0))
+        hashes = mix(hashes + numbers[:, k])
+    return hashes, numbers
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """For each place, and the end, whether a word may begin or end before it.
+
+    Chinese and Japanese have no spaces between words, so each character may be one.
+    """
+    space, character = data == SPACE, (data >= 0xE3) & (data <= 0xE9)
+    edges = np.ones(len(data) + 1, bool)
+    edges[:-1] = space | character
+    edges[1:] |= space
+    edges[3:] |= character[:-2]
+    edges[0] = True
+    return edges
+
+
 def index_passages(ids: list[int], texts: list[str | None]) -> PassageIndex:
-    """Index of the passages long enough to search."""
+    """Index of the passages that have words."""
     kept, folded = [], []
     for piece in slices(pa.array(texts, pa.string())):
         used = _single_spaced(piece)
         for row, (a, b) in enumerate(zip(*[np.searchsorted(used, s) for s in (piece.starts[:-1], piece.starts[1:])])):
             own = piece.data[used[a:b]]
             own = own[: len(own) - (len(own) > 0 and own[-1] == SPACE)]
-            if len(own) >= SHORTEST_ITEM:
+            if len(own):
                 kept.append(ids[piece.first + row])
                 folded.append(own)
     sizes = np.array([len(t) for t in folded], np.int64)
     budgets = np.minimum((sizes * EDIT_SHARE).astype(np.int64), (sizes - Q) // Q)
-    codes = [_q_grams(t) for t in folded]
+    short = {}
+    for size in np.unique(sizes[sizes < SHORTEST_ITEM]).tolist():
+        items = np.flatnonzero(sizes == size)
+        hashes, numbers = _first_bytes(np.concatenate([folded[i] for i in items]), np.arange(len(items)) * size, size)
+        order = np.argsort(hashes)
+        short[size] = hashes[order], numbers[order], items[order]
+    codes = [_q_grams(t if len(t) >= SHORTEST_ITEM else t[:0]) for t in folded]
     items = np.repeat(np.arange(len(folded)), [len(c) for c in codes])
     places = np.concatenate([np.arange(len(c)) for c in codes] or [np.zeros(0, np.int64)])
     codes = np.concatenate([*codes, np.zeros(0, np.uint64)])
@@ -85,18 +121,38 @@ def index_passages(ids: list[int], texts: list[str | None]) -> PassageIndex:
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[_slots(codes)] = True
     return PassageIndex(np.array(kept, np.int64), folded, budgets, sizes - Q + 1 - budgets * Q,
-                        codes[order], items[order], places[order], present)
+                        codes[order], items[order], places[order], present, short)
+
+
+def _equal_entries(codes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of places at which ``codes`` and the ascending ``known`` are equal."""
+    first = np.searchsorted(known, codes)
+    count = np.searchsorted(known, codes, side="right") - first
+    before = np.cumsum(count) - count
+    return np.repeat(np.arange(len(codes)), count), np.repeat(first - before, count) + np.arange(count.sum())
+
+
+def _short_places(data: np.ndarray, index: PassageIndex) -> Iterator[tuple[int, int]]:
+    """Place and passage of every short passage that stands unchanged."""
+    if not index.short:
+        return
+    edges = _word_edges(data)
+    begins = np.flatnonzero(edges[:-1] & (data != SPACE))
+    for size, (known, numbers, items) in index.short.items():
+        at = begins[begins + size <= len(data)]
+        at = at[edges[at + size]]
+        hashes, own = _first_bytes(data, at, size)
+        found, entry = _equal_entries(hashes, known)
+        same = (own[found] == numbers[entry]).all(axis=1)
+        yield from zip(at[found[same]].tolist(), items[entry[same]].tolist())
 
 
 def _shared_grams(data: np.ndarray, index: PassageIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every shared q-gram: its place in the documents, the passage and the place there."""
     codes = _q_grams(data)
     at = np.flatnonzero(index.present[_slots(codes)])
-    first = np.searchsorted(index.codes, codes[at])
-    count = np.searchsorted(index.codes, codes[at], side="right") - first
-    at, first, count = at[count > 0], first[count > 0], count[count > 0]
-    entry = np.repeat(first - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
-    return np.repeat(at, count), index.items[entry], index.places[entry]
+    found, entry = _equal_entries(codes[at], index.codes)
+    return at[found], index.items[entry], index.places[entry]
 
 
 def banded_edits(passages: list[np.ndarray], regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,6 +188,10 @@ def _regions(piece: TextSlice, index: PassageIndex) -> Iterator[tuple[int, int,
     used = _single_spaced(piece)
     data = piece.data[used]
     bounds = np.searchsorted(used, piece.starts)
+    for first, found in _short_places(data, index):
+        own, last = int(np.searchsorted(bounds, first, side="right")) - 1, first + len(index.texts[found]) - 1
+        if last < bounds[own + 1]:
+            yield own, found, int(used[first] - piece.starts[own]), int(used[last] - piece.starts[own]) + 1, 0
     at, item, place = _shared_grams(data, index)
     row = np.searchsorted(bounds, at, side="right") - 1
     inside = at + Q <= bounds[row + 1]
@@ -205,12 +265,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """One row per occurrence of a benchmark passage: document, passage, bytes of the UTF-8 text, edits.
 
     Case, punctuation and spacing don't count.  Null and empty texts on either side
-    match nothing; neither do passages shorter than ``SHORTEST_ITEM``.  Passages are
-    searched in blocks of about ``BLOCK_ITEMS``, each against all documents.
+    match nothing.  Passages shorter than ``SHORTEST_ITEM`` must stand unchanged, as whole
+    words.  Passages are searched in blocks of about ``BLOCK_ITEMS``, each against all documents.
     """
     plain = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item).cast("long").alias("item"), F.col(passage).alias("passage")).where(
-        F.length("passage") >= SHORTEST_ITEM).distinct()
+        F.col("passage").isNotNull()).distinct()
     blocks = -(-items.count() // BLOCK_ITEMS)
     found = None
     for block in range(max(blocks, 1)):
