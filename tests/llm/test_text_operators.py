@@ -155,6 +155,15 @@ def test_rarest_shingles_find_all_similar_texts(spark):
     assert similar and similar <= found
 
 
+def test_all_near_duplicates_among_very_short_texts(spark):
+    texts = []
+    for i in range(600):
+        words = prose(i, 9)
+        texts += [" ".join(words[:8]), " ".join(words)]
+    classes = near_duplicates.near_duplicate_classes(docs(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {i: i - i % 2 for i in range(1200)}
+
+
 def test_reordered_text_is_no_near_duplicate(spark):
     words = prose(1, 200)
     texts = [" ".join(words), " ".join(words[100:] + words[:100])]

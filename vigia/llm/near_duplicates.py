@@ -13,6 +13,7 @@ That settles buckets of similar texts.  Where a larger bucket still holds severa
 classes, its members may have links that the two ends don't show.  Those texts are
 joined by their rarest shingles: two texts as similar as the threshold asks share one
 among the rarest fifth of either, whatever passages they have in common with others.
+So are all very short texts, since one edit can change each of their few samples.
 
 Copies that are equal word for word are one text from the start.  A group of copies,
 however large, thus costs one comparison for each different text and bucket, and no
@@ -40,6 +41,8 @@ SIMILARITY = 0.8
 #: Hash functions, and labelled shingles kept for each.
 HASHES = 20
 SAMPLES = 4
+#: Texts of at most so many shingles are always joined by their rarest ones.
+SHORT_TEXT = 19
 
 _RANDOM = np.random.default_rng(7)
 _SEEDS = _RANDOM.integers(0, 2**63, HASHES, dtype=np.uint64)
@@ -244,7 +247,9 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
     plain = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     buckets = saved(_shared_buckets(texts))
     classes = connected_components(_verify(saved(_candidates(buckets, similarity)), plain, similarity).select("a", "b"))
-    unsettled = saved(_unsettled(buckets, classes))
+    short = (texts.where(F.col("shingles") <= SHORT_TEXT).join(classes.withColumnRenamed("node", "id"), "id", "left")
+             .select("id", F.coalesce("component", "id").alias("class")))
+    unsettled = saved(_unsettled(buckets, classes).union(short).distinct())
     if not unsettled.isEmpty():
         rarest = saved(_rarest_shingles(plain.join(unsettled, "id"), similarity))
         more = _verify(saved(_pairs_between_classes(rarest, similarity)), plain, similarity)
