@@ -164,6 +164,14 @@ def test_all_near_duplicates_among_very_short_texts(spark):
     assert {r.doc_id: r.class_id for r in classes} == {i: i - i % 2 for i in range(1200)}
 
 
+def test_rows_without_an_id_and_repeated_rows(spark):
+    one, two = " ".join(prose(1, 50)), " ".join(prose(2, 50))
+    rows = [(None, one), (None, two), (1, one), (1, one), (2, one), (3, two), (3, two), (4, "else"), (5, None), (5, None)]
+    kept = near_duplicates.keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(None, one), (None, two), (1, one), (3, two), (4, "else"), (5, None)], key=str)
+
+
 def test_reordered_text_is_no_near_duplicate(spark):
     words = prose(1, 200)
     texts = [" ".join(words), " ".join(words[100:] + words[:100])]

@@ -266,6 +266,16 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_per_class(documents: DataFrame) -> DataFrame:
-    """The document with the smallest id of every near-duplicate class."""
+    """The document with the smallest id of every near-duplicate class.
+
+    Rows without an id can't be compared and all stay.  Of rows that repeat both id and text one stays.
+    """
     kept = near_duplicate_classes(documents).where("class_id = doc_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    repeated = saved(documents.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        found = documents.join(kept, "doc_id", "left_semi")
+    else:
+        found = documents.join(saved(kept), "doc_id", "left_semi")
+        once = found.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        found = found.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return found.select(*documents.columns).unionByName(documents.where("doc_id IS NULL"))
