@@ -158,3 +158,16 @@ def test_states_limit_records_and_municipalities(spark, odd):
     codes = [r[0] for r in dim.where("abbrev_state = 'SP'").select("codigo_ibge").distinct().collect()]
     assert {r[0] for r in one.select("codigo_ibge").distinct().collect()} == set(codes)
     assert one.count() == whole.where(F.col("codigo_ibge").isin(codes)).count()
+
+
+def test_ingest_follows_corrected_codes_and_removed_years(spark, odd):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    raw = read_table(spark, odd, "station_readings").limit(40)
+    older = raw.select(*[F.lit("2001-02-03").alias(c) if c == "data" else F.col(c) for c in raw.columns])
+    versions = [raw.unionByName(older), raw.withColumn("station_code", F.lit("Z999")).unionByName(older),
+                raw.withColumn("station_code", F.lit("Z999")), raw.unionByName(older)]
+    for rows in versions:
+        tables = tempfile.mkdtemp(prefix="tables-")
+        rows.write.parquet(f"{tables}/station_readings.parquet")
+        again = ingest.station_readings_ingest(spark, tables, out_path=out)
+        assert _rows(again, []) == _rows(ingest.station_readings_ingest(spark, tables), [])

@@ -6,6 +6,7 @@ tables and returns a DataFrame; the job functions also write their result.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from vigia.functions import admissions as fa
 from vigia.functions.codes import state_of
 from vigia.operators import admissions as ops
-from vigia.operators.calendar import DateLike, check_range
+from vigia.operators.calendar import DateLike, as_date, check_range
+from vigia.operators.nowcast import monthly_nowcast
 from vigia.session import output_dir
 from vigia.sources.admissions import read_admissions
 from vigia.sources.admissions import scan_admissions as scan
@@ -192,3 +194,15 @@ def union_panels(spark: SparkSession, tables_dir: str, disease: str = DEFAULT_DI
     sink_panel(panel, names, disease, path)
     return stack(spark, path).select("codigo_ibge", "date", "cases_sum")
 
+
+def admissions_nowcast(spark: SparkSession, tables_dir: str, disease: str | Iterable[str] = DEFAULT_DISEASE,
+                       as_of: DateLike | None = None) -> DataFrame:
+    """Final monthly admissions per state, estimated for months whose records still arrive.
+
+    ``as_of`` is any day of the month whose files are the last known ones; by default that
+    of the latest admission.
+    """
+    dated = read_table(spark, tables_dir, "admissions").withColumn("date", fa.admission_date(F.col("dt_inter")))
+    last = as_date(as_of) if as_of else dated.agg(F.max("date")).first()[0]
+    records = ops.filter_diagnosis(dated.where("date IS NOT NULL"), disease)
+    return monthly_nowcast(records, last or dt.date.min)

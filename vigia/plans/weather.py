@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.operators import indices as ix
+from vigia.operators import station_series
 from vigia.operators import stations as st
 from vigia.operators import weather as wx
 from vigia.operators.admissions import municipality_states
 from vigia.operators.calendar import DateLike, date_lit, spread, with_calendar
 from vigia.operators.joins import bounded_broadcast
 from vigia.operators.spatial import municipality_centroids
+from vigia.operators.stored import saved
 from vigia.session import output_dir
 from vigia.sources.regions import municipality_dim, resolve_region_code
 from vigia.sources.sinks import write_state_rows
@@ -130,9 +132,12 @@ def station_failover(spark: SparkSession, tables_dir: str, start: DateLike = PAN
 def serving_daily(spark: SparkSession, tables_dir: str, start: DateLike,
                   end: DateLike) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(municipalities with state, serving station per municipality, daily
-    station rows in range) shared by the weather and index jobs."""
+    station rows in range) shared by the weather and index jobs.
+
+    The daily rows are stored, so that the hourly readings are read once,
+    however often a job uses what follows from them."""
     munis = municipality_states(municipality_dim(read_table(spark, tables_dir, "municipalities")))
-    days = daily_in_range(spark, tables_dir, start, end)
+    days = saved(daily_in_range(spark, tables_dir, start, end))
     cands = station_candidates(spark, tables_dir, start, end)
     serving = st.station_failover(cands, wx.stations_with_measures(days)).select(
         "codigo_ibge", "cd_station")
@@ -281,3 +286,23 @@ def climate_indices(spark: SparkSession, tables_dir: str, start: DateLike = PANE
     path = out_path or output_dir(spark, "indices")
     columns = ["codigo_ibge", "date", *INDEX_COLUMNS]
     return write_state_rows(rows, path, columns)
+
+
+def measured_days(spark: SparkSession, tables_dir: str, measure: str, start: DateLike, end: DateLike) -> DataFrame:
+    """Non-null values of one daily measure in range, as (station_code, date, value)."""
+    days = daily_in_range(spark, tables_dir, start, end)
+    return days.select("station_code", "date", F.col(measure).alias("value")).where("value IS NOT NULL")
+
+
+def station_gap_fill(spark: SparkSession, tables_dir: str, start: DateLike = PANEL_START, end: DateLike = PANEL_END,
+                     measure: str = "temperature_max", min_days: int = 30) -> DataFrame:
+    """One measure of every station and day, missing days estimated from the best nearby station."""
+    return station_series.filled_gaps(measured_days(spark, tables_dir, measure, start, end),
+                                      read_table(spark, tables_dir, "weather_stations"), start, end, min_days)
+
+
+def station_breaks(spark: SparkSession, tables_dir: str, start: DateLike = PANEL_START, end: DateLike = PANEL_END,
+                   factor: float = 10, min_days: int = 90) -> DataFrame:
+    """Periods of each station between lasting shifts of its temperatures against nearby stations."""
+    return station_series.lasting_shifts(saved(measured_days(spark, tables_dir, "temperature_max", start, end)),
+                                         read_table(spark, tables_dir, "weather_stations"), factor, min_days)

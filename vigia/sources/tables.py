@@ -63,6 +63,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "aod_rasters": _schema(
         ("granule_id", _S), ("date", _F), ("h", _I), ("v", _I), ("orbit", _I), ("row_no", _I), ("fill_value", _I),
         ("scale_factor", _D), ("add_offset", _D), ("optical_depth", T.ArrayType(_I))),
+    "station_files": _schema(("file_id", _L), ("archive", _S), ("member", _S), ("content", _S)),
     "oni_lines": _schema(("line_no", _I), ("line", _S)),
 }
 
