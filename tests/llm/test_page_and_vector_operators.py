@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import re
 
 import numpy as np
 import pytest
@@ -30,6 +31,13 @@ def test_main_text_of_a_page(spark, trees):
     assert found[1] == found[2] == ""
 
 
+def test_odd_tags_of_a_page():
+    nodes = page_text.parse_page('<p title="a > b">First<a name=x>anchor</p><p class=\'x>\'>Second <a ' + "<a " * 200_000)
+    assert [n.tag for n in nodes] == ["html", "p", "p"] and nodes[1].linked == 0
+    assert ["".join(t for _, t in n.pieces)[:9] for n in nodes[1:]] == ["Firstanch", "Second <a"]
+    assert page_text.parse_page("<p>text<!-- a > b")[1].pieces == [(1, "text")]
+
+
 def test_main_text_of_unseen_layouts(spark, trees):
     right = total = 0
     for page in training_pages(60, seed=99):
@@ -105,11 +113,36 @@ def test_notices_wrapped_over_lines(spark):
 def test_notice_join_equals_brute_force(spark):
     words = "licensed under the apache license version 2 0 gnu mit by cc work is this released".split()
     rng = np.random.default_rng(1)
-    lines = [" ".join(rng.choice(words, rng.integers(1, 14))) for _ in range(400)]
-    found = license_notices.matching_lines(spark.createDataFrame([(0, "\n".join(lines))], "doc_id int, text string"))
-    want = {(at, n) for at, line in enumerate(lines) for n, (_, notice) in enumerate(license_notices.NOTICES)
-            if len(set(line.split()) & set(license_notices._words(notice))) >= 0.8 * len(license_notices._words(notice))}
-    assert want and {(r.line, r.notice) for r in found.collect()} == want
+    texts = [" ".join(rng.choice(words, rng.integers(1, 30))) for _ in range(400)]
+    found = license_notices.matching_windows(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"))
+    names = {"mit": {"mit"}, "apache-2": {"apache"}, "cc-by-nc": {"cc", "nc"}, "gpl-3": {"gnu"}, "bsd": set()}
+    want = set()
+    for at, text in enumerate(texts):
+        held = text.split()
+        for n, (label, notice) in enumerate(license_notices.NOTICES):
+            own = re.findall("[a-z0-9]+", notice.lower())
+            size = math.ceil(len(own) / 0.8)
+            windows = [set(held[i : i + size]) & set(own) for i in range(max(len(held) - size, 0) + 1)]
+            if any(len(w) >= 0.8 * len(set(own)) and (len(set(own)) > 12 or names[label] <= w) for w in windows):
+                want.add((at, n))
+    assert want and {(r.doc_id, r.notice) for r in found.collect()} == want
+
+
+def test_ordinary_sentences_are_no_notices(spark):
+    texts = ["The film was released in 1990 under a new license by the studio", "Released under the GPL license",
+             "Released under the MIT License.", "x released under a license, the film came later from MIT"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.labels for r in license_notices.license_labels(table).orderBy("doc_id").collect()] == ["", "", "mit", ""]
+
+
+def test_phrase_places_equal_a_plain_scan(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(["under", "the", "mit", "license", "The-MIT", "é"], 40)) for _ in range(200)]
+    rows = license_notices.license_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    for row in rows:
+        held = texts[row.doc_id].lower().replace("-", " ").split()
+        places = [i for i in range(len(held)) if held[i : i + 4] == "under the mit license".split()]
+        assert (row.n_base, row.first_word, row.last_word) == (len(places), min(places, default=None), max(places, default=None))
 
 
 def test_vector_search_recall_ties_and_odd_vectors(spark):
@@ -130,6 +163,8 @@ def test_vector_search_recall_ties_and_odd_vectors(spark):
         hits += len({v for _, v, _ in own} & set(order))
         if query in (100, 500):
             assert [v for _, v, _ in own] == order
+    few = vector_search.search(table.limit(12), table.where("vec_id < 3")).collect()
+    assert sorted((r.query_id, r.vec_id) for r in few) == [(q, v) for q in range(3) for v in range(12) if v != q]
     assert hits / (60 * 20) >= 0.9
     assert {r.query_id for r in rows} == set(range(0, 3000, 50))
     assert vector_search.search(table.limit(0), table.limit(0)).count() == 0

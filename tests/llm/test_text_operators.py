@@ -179,6 +179,16 @@ def test_reordered_text_is_no_near_duplicate(spark):
     assert classes.select("class_id").distinct().count() == 2
 
 
+def test_scattered_edits_and_texts_without_spaces(spark):
+    words, rnd = prose(1, 200), random.Random(4)
+    edited = [f"new{i}" if i % 40 == 7 else w for i, w in enumerate(words)]
+    chinese = "".join(chr(0x4E00 + rnd.randrange(3000)) for _ in range(600))
+    thai = "".join(chr(0x0E01 + rnd.randrange(40)) for _ in range(300))
+    texts = [" ".join(words), " ".join(edited), chinese, chinese[:300] + "一" + chinese[301:], thai, thai[:-1] + "x"]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs(spark, texts)).collect()}
+    assert found == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
@@ -206,6 +216,27 @@ def test_benchmark_passages_with_edits(spark):
     assert benchmark_overlap.find_passages(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_passages_and_documents_without_ids(spark):
+    item = " ".join(prose(1, 30))
+    rows = [(None, "x " + item), (None, "clean text"), (1, item), (2, "clean"), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, item), (None, None)], "item_id long, text string")
+    assert [tuple(r)[:2] for r in benchmark_overlap.find_passages(documents.where("doc_id = 1"), benchmark).collect()] == [(1, None)]
+    kept = benchmark_overlap.drop_contaminated(documents, benchmark).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+
+
+def test_encoder_keeps_nothing_after_a_task(tokenizer, monkeypatch):
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = bpe.WordEndTokenizer(file.read())
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 50_000)
+    for k in range(30):
+        list(encoder.encode([" ".join(prose(k, 60))]))
+        assert len(encoder.memory) + len(encoder.earlier) < 500
+    encoder.forget()
+    assert not encoder.memory and not encoder.earlier
+
+
 def test_short_benchmark_passages(spark):
     items = ["水在多少度沸腾？", "日本の首都はどこですか", "你好吗", "What is 2+2?", "Who am I", "", "?!", None]
     texts = ["前面的话。水在多少度沸腾？后面的话", "x 日本の首都はどこですか。", "他说你好吗然后走了", "so, what is 2 2", "what is 2+23",

@@ -28,13 +28,13 @@ def text_chunks(batch: pa.RecordBatch, source: str, size: int = CHUNK_BYTES) ->
 
 def with_arrow_columns(df: DataFrame, source: str, fields: str,
                        compute: Callable[..., list[pa.Array]], size: int = CHUNK_BYTES,
-                       beside: tuple[str, ...] = ()) -> DataFrame:
+                       beside: tuple[str, ...] = (), finish: Callable[[], None] = lambda: None) -> DataFrame:
     """``df`` with the columns of ``fields`` (a DDL string) computed from text column ``source``.
 
     Every other column passes through unchanged, so no join back is needed.  A
     column of ``df`` with the name of a computed one is replaced.  ``compute`` sees
     about ``size`` bytes of text at a time.  It also gets the columns named in
-    ``beside``, which the result leaves out.
+    ``beside``, which the result leaves out.  ``finish`` runs at the end of each task.
     """
     added = StructType.fromDDL(fields)
     new = {f.name.lower() for f in added}
@@ -42,10 +42,13 @@ def with_arrow_columns(df: DataFrame, source: str, fields: str,
     schema = StructType([df.schema[c] for c in carried] + list(added))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_chunks(batch, source, size):
-                columns = [part.column(part.schema.get_field_index(c)) for c in carried]
-                computed = compute(*[part.column(part.schema.get_field_index(c)) for c in (source, *beside)])
-                yield pa.RecordBatch.from_arrays(columns + computed, names=carried + added.names)
+        try:
+            for batch in batches:
+                for part in text_chunks(batch, source, size):
+                    columns = [part.column(part.schema.get_field_index(c)) for c in carried]
+                    computed = compute(*[part.column(part.schema.get_field_index(c)) for c in (source, *beside)])
+                    yield pa.RecordBatch.from_arrays(columns + computed, names=carried + added.names)
+        finally:
+            finish()
 
     return df.mapInArrow(run, schema)

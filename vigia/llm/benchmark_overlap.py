@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.llm.arrow_columns import text_chunks
-from vigia.llm.text_bytes import SPACE, TextSlice, mix, slices
+from vigia.llm.text_bytes import SLICE_BYTES, SPACE, TextSlice, mix, slices
 
 Q = 8
 #: Edits allowed, as a share of a passage's bytes.
@@ -38,13 +38,16 @@ _RESULT = "id long, item_id long, start_byte long, end_byte long, edits long, si
 class PassageIndex:
     """Passages as folded bytes, and the places of their q-grams in ascending code order."""
 
-    ids: np.ndarray
+    ids: list[int | None]
     texts: list[np.ndarray]
     budgets: np.ndarray
     needed: np.ndarray
-    codes: np.ndarray
-    items: np.ndarray
-    places: np.ndarray
+    #: The q-grams of each passage in order.
+    grams: list[np.ndarray]
+    #: Ascending codes of the rarest q-grams that don't overlap, one more for each passage than the edits it may
+    #: have, and their passages.  An edit breaks one of them at most, so every region holds at least one.
+    seeds: np.ndarray
+    seed_items: np.ndarray
     present: np.ndarray
     #: By length: hashes of the short passages in ascending order, their bytes as numbers, and the passages.
     short: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -114,14 +117,23 @@ def index_passages(ids: list[int], texts: list[str | None]) -> PassageIndex:
         order = np.argsort(hashes)
         short[size] = hashes[order], numbers[order], items[order]
     codes = [_q_grams(t if len(t) >= SHORTEST_ITEM else t[:0]) for t in folded]
-    items = np.repeat(np.arange(len(folded)), [len(c) for c in codes])
-    places = np.concatenate([np.arange(len(c)) for c in codes] or [np.zeros(0, np.int64)])
-    codes = np.concatenate([*codes, np.zeros(0, np.uint64)])
-    order = np.argsort(codes, kind="stable")
+    known, counts = np.unique(np.concatenate([*codes, np.zeros(0, np.uint64)]), return_counts=True)
+    seeds = []
+    for own, budget in zip(codes, budgets.tolist()):
+        apart = own[::Q]
+        seeds.append(apart[np.argsort(counts[np.searchsorted(known, apart)], kind="stable")[: budget + 1]])
+    items = np.repeat(np.arange(len(folded)), [len(s) for s in seeds])
+    seeds = np.concatenate([*seeds, np.zeros(0, np.uint64)])
+    order = np.argsort(seeds, kind="stable")
+    return PassageIndex(kept, folded, budgets, sizes - Q + 1 - budgets * Q, codes, seeds[order], items[order],
+                        _present(seeds), short)
+
+
+def _present(codes: np.ndarray) -> np.ndarray:
+    """Which slots of the filter the codes fall into."""
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[_slots(codes)] = True
-    return PassageIndex(np.array(kept, np.int64), folded, budgets, sizes - Q + 1 - budgets * Q,
-                        codes[order], items[order], places[order], present, short)
+    return present
 
 
 def _equal_entries(codes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,11 +160,19 @@ def _short_places(data: np.ndarray, index: PassageIndex) -> Iterator[tuple[int,
 
 
 def _shared_grams(data: np.ndarray, index: PassageIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every shared q-gram: its place in the documents, the passage and the place there."""
+    """Every q-gram shared with a passage that has a seed here: its place in the documents, the passage and the place there."""
     codes = _q_grams(data)
-    at = np.flatnonzero(index.present[_slots(codes)])
-    found, entry = _equal_entries(codes[at], index.codes)
-    return at[found], index.items[entry], index.places[entry]
+    slots = _slots(codes)
+    _, entry = _equal_entries(codes[index.present[slots]], index.seeds)
+    near = np.unique(index.seed_items[entry])
+    grams = [index.grams[i] for i in near]
+    known = np.concatenate([*grams, np.zeros(0, np.uint64)])
+    items = np.repeat(near, [len(g) for g in grams])
+    places = np.concatenate([np.arange(len(g)) for g in grams] or [np.zeros(0, np.int64)])
+    order = np.argsort(known, kind="stable")
+    at = np.flatnonzero(_present(known)[slots])
+    found, entry = _equal_entries(codes[at], known[order])
+    return at[found], items[order][entry], places[order][entry]
 
 
 def banded_edits(passages: list[np.ndarray], regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,7 +259,8 @@ def _search_block(documents: DataFrame, index: PassageIndex) -> DataFrame:
         for batch in batches:
             for part in text_chunks(batch, "text"):
                 keys, found = part.column(0), {}
-                for piece in slices(part.column(1)):
+                # more passages have seeds in a longer slice, and each counts all its q-grams there
+                for piece in slices(part.column(1), max(SLICE_BYTES * 1000 // max(len(known.ids), 1000), 1 << 15)):
                     for row, item, start, end, edits in _regions(piece, known):
                         size = len(known.texts[item])
                         # overlapping bands find a region twice
@@ -251,7 +272,7 @@ def _search_block(documents: DataFrame, index: PassageIndex) -> DataFrame:
                         for s in near:
                             del found[s]
                         found[spot] = (start, end, edits, 1 - edits / size)
-                rows = [(keys[r].as_py(), int(known.ids[i]), *v) for (r, i, _), v in found.items()]
+                rows = [(keys[r].as_py(), known.ids[i], *v) for (r, i, _), v in found.items()]
                 columns = list(zip(*rows)) if rows else [[]] * 6
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.float64() if k == 5 else pa.int64()) for k, c in enumerate(columns)],
@@ -287,6 +308,12 @@ def document_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage."""
+    """The documents that hold no benchmark passage, those without an id included."""
     leaks = find_passages(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
+    kept = documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
+    unnamed = documents.where("doc_id IS NULL")
+    if unnamed.isEmpty():
+        return kept
+    unnamed = unnamed.withColumn("__digest", F.xxhash64("text"))
+    leaks = find_passages(unnamed, benchmark, key="__digest").select("__digest").distinct()
+    return kept.where("doc_id IS NOT NULL").union(unnamed.join(leaks, "__digest", "left_anti").select(*documents.columns))

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 from vigia.llm.arrow_columns import with_arrow_columns
 
-#: Text chunks whose encodings a Python worker remembers from one task to the next; the
-#: ones not met since the last so many go first.
-REMEMBERED_CHUNKS = 400_000
+#: Bytes of encodings that a task remembers, about; those not met since the last so many
+#: go first, so up to twice as many are held.  Nothing stays when the task ends.
+REMEMBERED_BYTES = 48 << 20
+#: What Python adds to the letters of one remembered chunk, its ids and its decoded text.
+ENTRY_BYTES = 330
 #: Bytes of text encoded together: as Python strings they take many times that.
 TOGETHER_BYTES = 1 << 21
 
@@ -61,6 +63,7 @@ class WordEndTokenizer:
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.memory: dict[str, tuple[str, str] | None] = {}
         self.earlier: dict[str, tuple[str, str] | None] = {}
+        self.remembered = 0
         self.units = {chr(b): ids[u] for b, u in enumerate(self.letters)}
         self.last_units = {chr(b): ids[u + self.suffix] for b, u in enumerate(self.letters)}
 
@@ -149,8 +152,8 @@ class WordEndTokenizer:
         No word spans white space, so what stands between is looked up as a whole.
         """
         split = [[t] if t and _RARE_SPACES.search(t) else (t or "").split() for t in texts]
-        if len(self.memory) > REMEMBERED_CHUNKS:
-            self.memory, self.earlier = {}, self.memory
+        if self.remembered > REMEMBERED_BYTES:
+            self.memory, self.earlier, self.remembered = {}, self.memory, 0
         absent = {c for chunks in split for c in chunks} - self.memory.keys()
         known = absent & self.earlier.keys()
         self.memory |= {c: self.earlier[c] for c in known}
@@ -165,10 +168,16 @@ class WordEndTokenizer:
                 self.memory[chunk] = tuple(" ".join([encoded[w][k] for w in found]) for k in (0, 1))
             else:
                 self.memory[chunk] = None
+        for chunk in absent:
+            self.remembered += ENTRY_BYTES + len(chunk) + sum(map(len, self.memory[chunk] or ()))
         for chunks in split:
             found = [f for c in chunks if (f := self.memory[c])]
             yield " ".join([f[0] for f in found]), " ".join([f[1] for f in found])
 
+    def forget(self) -> None:
+        """Give back the memory of what was encoded so far."""
+        self.memory, self.earlier, self.remembered = {}, {}, 0
+
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens of the ids, joined by a space: the file names no decoder that would do more."""
         return " ".join([self.tokens[i] for i in ids])
@@ -202,7 +211,7 @@ def encode_texts(df: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
         return [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
 
     return with_arrow_columns(df, text, "n_tokens long, token_ids string, decoded string", compute,
-                              TOGETHER_BYTES)
+                              TOGETHER_BYTES, finish=lambda: _tokenizer(shared.value).forget())
 
 
 def token_digests(documents: DataFrame, tokenizer: str) -> DataFrame:

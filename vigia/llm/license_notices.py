@@ -1,7 +1,8 @@
 """Find license notices in documents: fixed phrases, and passages that contain most of a known notice.
 
-A passage is a line, however long, or a window of about the notice's length that may
-run across line ends, since notices are often wrapped.  Passages and notices are
+A passage is a window of about the notice's length, which may run across line ends, since
+notices are often wrapped.  A short notice must also name its license, for its other
+words are ordinary ones.  Passages and notices are
 compared as sets of words.  The join is exact: words are ordered from rare to frequent
 over all candidates, so a passage that holds the threshold's share of a notice must
 share one of the notice's first, rarest words (prefix filter), have enough words itself
@@ -17,8 +18,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.operators.stored import saved
 from vigia.llm.literal_table import literal_table
+from vigia.operators.stored import saved
 
 #: Phrases that name a license wherever their words stand together.
 PHRASES = {
@@ -27,6 +28,11 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: Words that name a license; a passage without all of them is no short notice of it.
+NAMES = {"mit": ["mit"], "apache-2": ["apache"], "cc-by-nc": ["cc", "nc"], "gpl-3": ["gnu"]}
+#: Different words up to which a notice is short; longer wording speaks for itself.
+SHORT_NOTICE = 12
+
 #: Usual notices, or their opening sentences.
 NOTICES = [
     ("mit", "Released under the MIT License."),
@@ -76,6 +82,11 @@ def phrase_places(text: Column, phrase: str) -> Column:
     return F.when(text.rlike(_GAP.join(words)), places).otherwise(F.array().cast("array<int>"))
 
 
+def _named(label: str, words: list[str]) -> list[str]:
+    """The words that a passage must hold to be this notice."""
+    return [w for w in NAMES.get(label, []) if len(words) <= SHORT_NOTICE and w in words]
+
+
 def _known(notices: list[tuple[str, str]], containment: float) -> list[tuple[str, list[str], int]]:
     """Label, different words and window of each notice.
 
@@ -89,8 +100,8 @@ def _containing(passages: DataFrame, known: list[tuple[str, list[str], int]], co
                 place: str) -> DataFrame:
     """Passages (``key``, ``place``, ``words``) that hold enough of a notice, with its share.
 
-    If passages have a ``window``, they only count for notices of that window, and the
-    words must lie within so many words of their ``content``.
+    A passage counts for notices of its ``window`` only, and the words must lie within so
+    many words of its ``content``.
     """
     passages = saved(passages)
     vocabulary = sorted({w for _, words, _ in known for w in words})
@@ -100,45 +111,31 @@ def _containing(passages: DataFrame, known: list[tuple[str, list[str], int]], co
     for number, (label, words, window) in enumerate(known):
         words = sorted(words, key=order.index)
         needed = _needed(words, containment)
-        rows += [(number, label, words, needed, window, at, word) for at, word in enumerate(words[: len(words) - needed + 1])]
+        named = " ".join(_named(label, words))
+        rows += [(number, label, words, named, needed, window, at, word) for at, word in enumerate(words[: len(words) - needed + 1])]
     prefixes = literal_table(passages.sparkSession, rows,
-                             ["notice", "label", "notice_words", "needed", "notice_window", "notice_place", "word"])
+                             ["notice", "label", "notice_words", "named", "needed", "notice_window", "notice_place", "word"])
     ordered = passages.withColumn("words", F.array_intersect(_literal(order), "words"))
     met = (ordered.select("*", F.posexplode("words").alias("word_place", "word"))
            .join(F.broadcast(prefixes), "word"))
     left = F.least(F.size("words") - F.col("word_place"), F.size("notice_words") - F.col("notice_place"))
-    held = F.size(F.array_intersect("notice_words", "words"))
     met = met.where((F.size("words") >= F.col("needed")) & (F.col("notice_place") + left >= F.col("needed")))
-    if "window" in passages.columns:
-        met = met.where("window = notice_window")
-        starts = F.sequence(F.lit(1), F.greatest(F.size("content") - F.col("window") + 1, F.lit(1)))
-        held = F.array_max(F.transform(starts, lambda at: F.size(
-            F.array_intersect("notice_words", F.slice("content", at, F.col("window"))))))
+    met = met.where("window = notice_window")
+
+    def held_from(start: Column) -> Column:
+        words = F.array_intersect("notice_words", F.slice("content", start, F.col("window")))
+        return F.when(F.size(F.array_except(F.array_remove(F.split("named", " "), ""), words)) == 0, F.size(words)).otherwise(0)
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size("content") - F.col("window") + 1, F.lit(1)))
+    held = F.array_max(F.transform(starts, held_from))
     return (met.withColumn("held", held).where("held >= needed")
             .groupBy(key, place, "notice", "label")
             .agg(F.max(F.col("held") / F.size("notice_words")).alias("share")))
 
 
-def matching_lines(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES,
-                   containment: float = CONTAINMENT, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every line that holds at least ``containment`` of a notice's words: document, line, notice, share.
-
-    ``notices`` is a short list held in the plan; its words, not the corpus's, are
-    what gets counted and ordered.
-    """
-    known = _known(notices, containment)
-    vocabulary = sorted({w for _, words, _ in known for w in words})
-    fewest = min(_needed(words, containment) for _, words, _ in known)
-    line = F.posexplode(F.split(F.lower(text), r"\n")).alias("line", "content")
-    shared = F.array_intersect(_literal(vocabulary), F.split("content", _GAP))
-    lines = (documents.select(F.col(key), line).where(F.length("content") > 0)
-             .select(key, "line", shared.alias("words")).where(F.size("words") >= fewest))
-    return _containing(lines, known, containment, key, "line")
-
-
 def matching_windows(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES,
                      containment: float = CONTAINMENT, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Places in texts of several lines where a notice stands, wrapped or not: document, first word, notice, share.
+    """Places where a notice stands, wrapped or not: document, first word of the block, notice, label, share.
 
     Blocks of two windows less a word begin at every window's length, so each window
     lies whole in one of them; ``start`` is the first word of the block.
@@ -162,8 +159,8 @@ def matching_windows(documents: DataFrame, notices: list[tuple[str, str]] = NOTI
     windows = sorted({window for _, _, window in known})
     # the outer array gives the split text a name, so that it is split once
     found = F.transform(F.array(split_words(F.lower(text))), lambda held: F.concat(*[blocks(held, w) for w in windows]))[0]
-    wrapped = documents.where(F.col(text).contains("\n")).select(F.col(key), F.explode(found).alias("block"))
-    return _containing(wrapped.select(key, "block.*"), known, containment, key, "start")
+    found = documents.select(F.col(key), F.explode(found).alias("block"))
+    return _containing(found.select(key, "block.*"), known, containment, key, "start")
 
 
 def license_labels(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,8 +179,7 @@ def license_labels(documents: DataFrame, key: str = "doc_id", text: str = "text"
     base = base.select(key, "n_words", F.size(every).cast("long").alias("n_base"),
                        F.array_min(every).cast("long").alias("first_word"),
                        F.array_max(every).cast("long").alias("last_word"), F.array_sort(F.array_distinct(named)).alias("named"))
-    passages = [found(documents, key=key, text=text).select(key, "label", "share") for found in (matching_lines, matching_windows)]
-    notices = (passages[0].unionByName(passages[1]).groupBy(key)
+    notices = (matching_windows(documents, key=key, text=text).groupBy(key)
                .agg(F.collect_set("label").alias("found"), F.max("share").alias("share")))
     joined = base.join(notices, key, "left")
     labels = F.array_sort(F.array_union("named", F.coalesce("found", F.array().cast("array<string>"))))

@@ -31,13 +31,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.llm.arrow_columns import text_chunks
-from vigia.operators.stored import saved
+from vigia.llm.text_bytes import TextSlice, mix, slices, word_hashes, words_and_characters
 from vigia.operators.components import connected_components
-from vigia.llm.text_bytes import TextSlice, mix, slices, word_hashes, words
+from vigia.operators.stored import saved
 
 SHINGLE_WORDS = 5
 #: Share of aligned shingles among all different ones from which texts are near-duplicates.
 SIMILARITY = 0.8
+#: The same share of words: scattered edits change few words but five times as many shingles.
+WORD_SIMILARITY = 0.9
 #: Hash functions, and labelled shingles kept for each.
 HASHES = 20
 SAMPLES = 4
@@ -63,7 +65,7 @@ def _shingles(piece: TextSlice) -> Iterator[tuple[np.ndarray, int]]:
 
     A text of fewer than five words is one shingle; one without words has none.
     """
-    starts, ends = words(piece)
+    starts, ends = words_and_characters(piece)
     hashes = word_hashes(piece, starts, ends)
     places = np.arange(1, len(hashes) + 1, dtype=np.uint64)
     bounds = np.searchsorted(starts, piece.starts)
@@ -193,29 +195,44 @@ def _pairs_between_classes(rarest: DataFrame, similarity: float) -> DataFrame:
             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
 
 
-def aligned_similarity(left: np.ndarray, right: np.ndarray, similarity: float) -> float:
-    """Aligned shingles as a share of all different ones, within the band that ``similarity`` allows.
+def _aligned_words(places: np.ndarray) -> int:
+    """Words covered by aligned shingles that start at rising places."""
+    return int(np.minimum(np.diff(places), SHINGLE_WORDS).sum()) + SHINGLE_WORDS if len(places) else 0
+
+
+def aligned_similarity(left: np.ndarray, right: np.ndarray, similarity: float) -> tuple[float, float]:
+    """Aligned shingles as a share of all different ones, and aligned words likewise, within the band ``similarity`` allows.
 
     Labelled shingles are unique within a text, so the best alignment is the longest
-    run of common ones whose places rise in both texts.
+    run of common ones whose places rise in both texts.  A word is aligned if an aligned
+    shingle covers it.
     """
     band = int((len(left) + len(right)) * (1 - similarity) / (1 + similarity)) + 1
     _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
     near = np.abs(i - j) <= band
-    j = j[near][np.argsort(i[near])]
+    order = np.argsort(i[near])
+    i, j = i[near][order], j[near][order]
     if len(j) > 1 and (j[1:] < j[:-1]).any():
         tails: list[int] = []
-        for place in j.tolist():
+        ends: list[int] = []
+        before = np.full(len(j), -1)
+        for entry, place in enumerate(j.tolist()):
             at = bisect_left(tails, place)
             tails[at : at + 1] = [place]
-        aligned = len(tails)
-    else:
-        aligned = len(j)
-    return aligned / max(len(left) + len(right) - aligned, 1)
+            ends[at : at + 1] = [entry]
+            before[entry] = ends[at - 1] if at else -1
+        chain, entry = [], ends[-1]
+        while entry >= 0:
+            chain.append(entry)
+            entry = before[entry]
+        i, j = i[chain[::-1]], j[chain[::-1]]
+    sizes = len(left) + len(right)
+    words = min(_aligned_words(i), _aligned_words(j))
+    return len(j) / max(sizes - len(j), 1), words / max(sizes + 2 * (SHINGLE_WORDS - 1) - words, 1)
 
 
 def _verify(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose texts align to at least ``similarity``."""
+    """The pairs whose shingles align to at least ``similarity``, or their words to ``WORD_SIMILARITY``."""
     texts = documents.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b"))
@@ -225,11 +242,11 @@ def _verify(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFr
             for part in text_chunks(batch, "left"):
                 sides = [(row for piece in slices(part.column(k)) for row, _ in _shingles(piece)) for k in (2, 3)]
                 found = [aligned_similarity(left, right, similarity) for left, right in zip(*sides)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(found, pa.float64())],
-                                                 names=["a", "b", "similarity"])
+                columns = [pa.array([pair[k] for pair in found], pa.float64()) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names=["a", "b", "similarity", "words"])
 
-    return (both.select("a", "b", "left", "right").mapInArrow(run, "a long, b long, similarity double")
-            .where(F.col("similarity") >= similarity))
+    return (both.select("a", "b", "left", "right").mapInArrow(run, "a long, b long, similarity double, words double")
+            .where((F.col("similarity") >= similarity) | (F.col("words") >= WORD_SIMILARITY)))
 
 
 def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -246,10 +263,11 @@ def near_duplicate_classes(documents: DataFrame, key: str = "doc_id", text: str
              .agg(F.min(F.struct("id", "keys")).alias("first")).select("digest", "shingles", "first.*"))
     plain = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     buckets = saved(_shared_buckets(texts))
-    classes = connected_components(_verify(saved(_candidates(buckets, similarity)), plain, similarity).select("a", "b"))
-    short = (texts.where(F.col("shingles") <= SHORT_TEXT).join(classes.withColumnRenamed("node", "id"), "id", "left")
-             .select("id", F.coalesce("component", "id").alias("class")))
-    unsettled = saved(_unsettled(buckets, classes).union(short).distinct())
+    short = texts.where(F.col("shingles") <= SHORT_TEXT).select("id", F.col("id").alias("class"))
+    short_pairs = _pairs_between_classes(_rarest_shingles(plain.join(short, "id"), similarity), similarity)
+    pairs = saved(_candidates(buckets, similarity).union(short_pairs).distinct())
+    classes = connected_components(_verify(pairs, plain, similarity).select("a", "b"))
+    unsettled = saved(_unsettled(buckets, classes))
     if not unsettled.isEmpty():
         rarest = saved(_rarest_shingles(plain.join(unsettled, "id"), similarity))
         more = _verify(saved(_pairs_between_classes(rarest, similarity)), plain, similarity)

@@ -28,7 +28,8 @@ TRAINING_PAGES = 600
 TREES = 20
 DEPTH = 5
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
+#: A tag ends at the first ``>`` outside quotes, or at the first one of all where a quote stays open.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
 _UNSEEN = {"script", "style", "noscript", "template", "title", "textarea", "svg", "select", "iframe", "object"}
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
               "sub sup time tt u var wbr".split())
@@ -68,6 +69,7 @@ def parse_page(page: str) -> list[Node]:
     nodes, children = [Node("html", "", -1, 0, 0)], [0]
     stack, last, link, order = [0], 0, False, 0
     position, size = 0, len(page)
+    closing = page.rfind(">") + 1  # what opens after the last end of a tag is text, a comment apart
 
     def text(content: str) -> None:
         nonlocal order
@@ -78,12 +80,14 @@ def parse_page(page: str) -> list[Node]:
             nodes[stack[-1]].pieces.append((order, content))
 
     while position < size:
-        match = _MARKUP.search(page, position)
+        match = _MARKUP.search(page, position, closing)
         if match is None:
-            text(page[position:])
+            text(page[position:].partition("<!--")[0])
             break
         text(page[position : match.start()])
         position = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            break
         if match[2] is None:
             continue
         tag = match[2].lower()
@@ -103,7 +107,7 @@ def parse_page(page: str) -> list[Node]:
         elif tag == "br":
             text(" ")
         elif tag == "a":
-            link = True
+            link = "href" in match[3].lower()
         elif tag not in _INLINE:
             order += 1
             if tag in _VOID or tag in ("html", "body", "head"):

@@ -97,6 +97,22 @@ def words(piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def words_and_characters(piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``words``, but a character of a script without spaces (Chinese, Japanese, Thai and others) is a word."""
+    starts, ends = words(piece)
+    data = np.concatenate((piece.data, np.full(3, SPACE, np.uint8)))
+    lead = (data[:-3] >= 0xE3) & (data[:-3] <= 0xE9)
+    southern = np.flatnonzero(data[:-3] == 0xE0)
+    lead[southern[(data[southern + 1] >= 0xB8) & (data[southern + 1] <= 0xBB)]] = True
+    lead = np.flatnonzero(lead)
+    if not len(lead):
+        return starts, ends
+    after = lead + 3
+    begins = np.unique(np.concatenate((starts, lead, after[data[after] != SPACE])))
+    run = ends[np.searchsorted(starts, begins, side="right") - 1]
+    return begins, np.minimum(np.append(begins[1:], len(piece.data)), run)
+
+
 _PLACES = 64
 _WEIGHTS = np.random.default_rng(20240229).integers(0, 2**63, _PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -160,7 +160,7 @@ def search(table: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
             for start in range(0, batch.num_rows, BLOCK_VECTORS):
                 part = batch.slice(start, BLOCK_VECTORS)
                 pairs = zip(*known.distances(_matrix(part.column(1).to_numpy(zero_copy_only=False))))
-                reach = [known.reach(left, right, total * VISITED_SHARE) for left, right in pairs]
+                reach = [known.reach(left, right, max(total * VISITED_SHARE, neighbours + 1)) for left, right in pairs]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(reach, pa.float64())], names=["id", "vector", "reach"])
 
     planned = (asked.mapInArrow(plan, "id long, vector array<double>, reach double")
