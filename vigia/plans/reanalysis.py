@@ -17,6 +17,7 @@ from vigia.operators.admissions import municipality_states
 from vigia.operators.calendar import DateLike, with_calendar
 from vigia.operators.calendar import partition_manifest as manifest
 from vigia.operators.joins import bounded_broadcast
+from vigia.operators.stored import saved
 from vigia.session import output_dir
 from vigia.sources import grids as sg
 from vigia.sources.regions import municipality_dim, resolve_region_code
@@ -88,7 +89,7 @@ def reanalysis_by_municipality(spark: SparkSession, tables_dir: str, start: Date
                                end: DateLike) -> DataFrame:
     """Daily statistics of each municipality's nearest cell for every date in
     range (null on days without hours), with the state column ``uf``."""
-    cells = nearest_grid_cell(spark, tables_dir)
+    cells = saved(nearest_grid_cell(spark, tables_dir))
     used = bounded_broadcast(cells.select("latitude", "longitude").distinct())
     hourly = gr.in_time_range(sg.standardize_grid(raw_grid(spark, tables_dir)), start, end)
     daily = gr.grid_daily(hourly.join(used, ["latitude", "longitude"], "left_semi"))

@@ -2,9 +2,8 @@
 
 Files under 200 bytes or without the format's magic bytes are reported and
 skipped.  The check is a ``binaryFile`` scan (one row per file, spread over
-tasks); the job then reads only files that passed, by joining the rows'
-file path against the passing paths, with Spark's corrupt-file skipping on
-as a second guard for damage the magic bytes cannot show.
+tasks); the job then reads only files that passed.  Damage that the magic
+bytes cannot show stops the job, so that no rows go missing unnoticed.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigia.operators.joins import bounded_broadcast
-
 MIN_BYTES = 200
 # Leading and trailing magic bytes per file format.
 MAGIC = {"parquet": (b"PAR1", b"PAR1")}
@@ -35,11 +32,12 @@ def file_report(spark: SparkSession, folder: str, file_format: str = "parquet",
     return files.select("path", "length", reason.isNull().alias("readable"), reason.alias("reason"))
 
 
-def read_checked(spark: SparkSession, folder: str, schema: T.StructType,
-                 report: DataFrame) -> DataFrame:
-    """Rows of the Parquet files under ``folder`` that passed ``report``."""
-    passing = bounded_broadcast(report.where("readable").select(F.col("path").alias("_path")))
-    rows = (spark.read.schema(schema).option("ignoreCorruptFiles", "true")
-            .option("recursiveFileLookup", "true").parquet(folder)
-            .withColumn("_path", F.col("_metadata.file_path")))
-    return rows.join(passing, "_path", "left_semi").drop("_path")
+def read_checked(spark: SparkSession, schema: T.StructType, report: DataFrame) -> DataFrame:
+    """Rows of the Parquet files that passed ``report``.
+
+    Only their paths go to the reader, which keeps every file's path on the driver anyway.
+    """
+    passing = [row["path"] for row in report.where("readable").select("path").toLocalIterator()]
+    if not passing:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*passing)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.codes import file_safe_name
 from vigia.operators.calendar import DateLike, check_range, with_calendar
+from vigia.operators.stored import saved
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
@@ -63,6 +64,7 @@ def write_source(source: DataFrame, municipalities: DataFrame, start: DateLike,
     the source still gets one row per date with all source columns null.
     Returns the written rows.
     """
+    source = saved(source)
     value_cols = [c for c in source.columns if c not in ("codigo_ibge", "date")]
     present = source.select("codigo_ibge").distinct()
     missing = municipalities.join(present, "codigo_ibge", "left_anti")
