@@ -168,3 +168,18 @@ def test_vector_search_recall_ties_and_odd_vectors(spark):
     assert hits / (60 * 20) >= 0.9
     assert {r.query_id for r in rows} == set(range(0, 3000, 50))
     assert vector_search.search(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_vector_search_compares_few_vectors_of_a_clustered_table(spark):
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(60, 16))[rng.integers(0, 60, 12_000)] + 0.05 * rng.normal(size=(12_000, 16))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    rows = vector_search.search(table, table.where("vec_id % 200 = 0")).toPandas()
+    hits = 0
+    for query, own in rows.groupby("query_id"):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        hits += len(set(own["vec_id"]) & set(np.argsort(-scores)[:20]))
+    assert len(rows) == 60 * 20 and hits / len(rows) >= 0.9
+    assert rows["compared"].mean() < 0.25 * len(points)

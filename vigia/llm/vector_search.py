@@ -2,8 +2,15 @@
 
 Vectors are cut in two halves, each half has its own centroids, and a pair of
 centroids is a cell.  A query visits cells in the order of the two summed distances,
-taken from a heap, until they hold the wanted share of all vectors; what it finds
-there is ranked by the exact inner product of the original vectors.
+taken from a heap, until they hold enough vectors; only vectors of these cells are
+compared with it, by the exact inner product of the original vectors.
+
+How many vectors are enough depends on how clustered a table is, so it is measured: a
+few queries are compared with every vector, and the number is the one at which their
+cells hold the wanted share of their true neighbours.
+
+Cells next to each other form blocks of bounded size.  A query is sent only to blocks
+that hold a cell it visits, and a block is copied only as often as its queries need.
 
 Equal vectors beyond the number of neighbours asked for can never be among the results
 (ties go to the smaller id), so the index leaves them out and a vector that fills
@@ -22,43 +29,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vigia.operators.joins import bounded_broadcast
+from vigia.operators.stored import saved
+
 NEIGHBOURS = 20
 #: Vectors that the centroids are fitted on at most, picked by a hash.
 TRAINING_VECTORS = 20_000
-#: Centroids of each half.
-CENTROIDS = 32
-#: Share of the vectors that a query's cells hold at least; measured recall is above 0.9 even without clusters.
-VISITED_SHARE = 0.6
+#: Centroids of each half at most; up to there they grow with the square root of the table.
+MOST_CENTROIDS = 1_024
+#: Queries that are compared with every vector to measure how far a search has to go.
+MEASURED_QUERIES = 200
+#: Share of the true neighbours of these queries that must lie in the visited cells.
+WANTED_RECALL = 0.95
+#: Vectors that a query's cells hold at least; smaller tables are thus searched whole.
+LEAST_VISITED = 2_000
 #: Vectors and queries that meet in one task at once.
 BLOCK_VECTORS = 8_192
 BLOCK_QUERIES = 4_096
 
+_PLACED = "id long, vector array<double>, cell long"
+
 
 @dataclass
 class MultiIndex:
-    """Centroids of both halves, and how many vectors each cell holds."""
+    """Centroids of both halves, how many vectors each cell holds, and how many a query has to see."""
 
     left: np.ndarray
     right: np.ndarray
     sizes: np.ndarray
+    wanted: float = 0.0
 
     def distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Squared distances of the halves of each vector to the centroids of that half."""
         cut = self.left.shape[1]
         return _squared(vectors[:, :cut], self.left), _squared(vectors[:, cut:], self.right)
 
-    def reach(self, left: np.ndarray, right: np.ndarray, wanted: float) -> float:
-        """Summed distance of the last cell that one query visits to see ``wanted`` vectors."""
-        a, b = np.argsort(left, kind="stable"), np.argsort(right, kind="stable")
-        heap, seen, last = [(left[a[0]] + right[b[0]], 0, 0)], 0, 0.0
-        while heap and seen < wanted:
+    def visit(self, left: np.ndarray, right: np.ndarray) -> tuple[list[int], float]:
+        """Filled cells that one query visits, nearest first, and the summed distance of the last one."""
+        a, b = np.argsort(left, kind="stable").tolist(), np.argsort(right, kind="stable").tolist()
+        left, right, width, sizes = left.tolist(), right.tolist(), len(b), self.sizes
+        heap, cells, seen, last = [(left[a[0]] + right[b[0]], 0, 0)], [], 0, 0.0
+        while heap and seen < self.wanted:
             last, i, j = heappop(heap)
-            seen += self.sizes[a[i], b[j]]
-            if j + 1 < len(b):
+            cell = a[i] * width + b[j]
+            if size := sizes[cell]:
+                cells.append(cell)
+                seen += size
+            if j + 1 < width:
                 heappush(heap, (left[a[i]] + right[b[j + 1]], i, j + 1))
             if j == 0 and i + 1 < len(a):
                 heappush(heap, (left[a[i + 1]] + right[b[0]], i + 1, 0))
-        return float(last)
+        return cells, last
+
+    def first_blocks(self) -> np.ndarray:
+        """Number of vectors in the cells before each one, which numbers the blocks."""
+        return np.cumsum(self.sizes) - self.sizes
 
 
 def _squared(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -92,12 +117,12 @@ def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(F.size("vector") == (length["n"] if length else 0))
 
 
-def build_index(vectors: DataFrame) -> tuple[MultiIndex, DataFrame]:
-    """Fit the centroids and give every vector its ``cell``."""
+def build_index(vectors: DataFrame, neighbours: int = NEIGHBOURS) -> tuple[MultiIndex, DataFrame]:
+    """Fit the index and give every vector its ``cell``; ``vectors`` has usable rows ``id`` and ``vector``."""
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(TRAINING_VECTORS).select("vector").toArrow()["vector"]
     points = _matrix(sample.to_numpy())
-    cut = points.shape[1] // 2
-    index = MultiIndex(_centroids(points[:, :cut], CENTROIDS), _centroids(points[:, cut:], CENTROIDS), np.zeros(0))
+    cut, count = points.shape[1] // 2, min(MOST_CENTROIDS, 1 + int(vectors.count() ** 0.5 / 3))
+    index = MultiIndex(_centroids(points[:, :cut], count), _centroids(points[:, cut:], count), np.zeros(0))
     shared = vectors.sparkSession.sparkContext.broadcast(index)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +134,47 @@ def build_index(vectors: DataFrame) -> tuple[MultiIndex, DataFrame]:
                 cell = left.argmin(axis=1) * len(known.right) + right.argmin(axis=1)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cell)], names=["id", "vector", "cell"])
 
-    return index, vectors.mapInArrow(assign, "id long, vector array<double>, cell long")
+    placed = saved(vectors.mapInArrow(assign, _PLACED))
+    counts = placed.groupBy("cell").count().toPandas()
+    sizes = np.zeros(len(index.left) * len(index.right), np.int64)
+    sizes[counts["cell"]] = counts["count"]
+    index.sizes = sizes
+    index.wanted = max(LEAST_VISITED, neighbours + 1, _needed_vectors(index, placed, neighbours))
+    return index, placed
+
+
+def _needed_vectors(index: MultiIndex, placed: DataFrame, neighbours: int) -> float:
+    """Vectors that a query has to see so that its cells hold the wanted share of its true neighbours."""
+    asked = placed.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(MEASURED_QUERIES).toPandas()
+    queries, own = _matrix(asked["vector"]), asked["id"].to_numpy()
+    shared = placed.sparkSession.sparkContext.broadcast((queries, own))
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted, ids = shared.value
+        best, cells = np.full((len(ids), neighbours), -np.inf), np.zeros((len(ids), neighbours), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_VECTORS):
+                part = batch.iloc[start : start + BLOCK_VECTORS]
+                scores = np.where(part["id"].to_numpy() == ids[:, None], -np.inf, wanted @ _matrix(part["vector"]).T)
+                scores = np.hstack([best, scores])
+                found = np.hstack([cells, np.broadcast_to(part["cell"].to_numpy(), (len(ids), len(part)))])
+                top = np.argpartition(-scores, neighbours - 1, axis=1)[:, :neighbours]
+                best, cells = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top, 1)
+        real = best > -np.inf
+        yield pd.DataFrame({"query": np.nonzero(real)[0], "score": best[real], "cell": cells[real]})
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "cell")
+    true = (placed.mapInPandas(nearest, "query long, score double, cell long")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours).toPandas())
+    needed = []
+    for query, cells in true.groupby("query")["cell"]:
+        left, right = index.distances(queries[query : query + 1])
+        sums = (left[0][:, None] + right[0]).ravel()
+        order = np.argsort(sums, kind="stable")
+        seen = np.empty(len(sums))
+        seen[order] = np.cumsum(index.sizes[order])
+        needed.extend(seen[cells])
+    return float(np.quantile(needed, WANTED_RECALL, method="higher")) if needed else 0.0
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, count: int):
@@ -125,68 +190,82 @@ def _best(scores: np.ndarray, ids: np.ndarray, vectors: np.ndarray, query: np.nd
 
 def search(table: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding",
            neighbours: int = NEIGHBOURS) -> DataFrame:
-    """For each query row its nearest rows of ``table``: query_id, rank (from 1), vec_id, score.
+    """For each query row its nearest rows of ``table``: query_id, rank (from 1), vec_id, score, compared.
 
-    The row with the query's own id is no candidate.  Equal scores are ranked by id.
-    Rows that can't be compared (see ``usable_vectors``) take no part on either side.
+    ``compared`` counts the vectors in the cells that the query visited.  The row with
+    the query's own id is no candidate.  Equal scores are ranked by id.  Rows that can't
+    be compared (see ``usable_vectors``) take no part on either side.
     """
     spark = table.sparkSession
-    vectors = usable_vectors(table, key, vector)
     same = Window.partitionBy("vector").orderBy("id")
-    vectors = vectors.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= neighbours + 1).drop("copy")
+    vectors = saved(usable_vectors(table, key, vector).withColumn("copy", F.row_number().over(same))
+                    .where(F.col("copy") <= neighbours + 1).drop("copy"))
     if vectors.isEmpty():
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    index, placed = build_index(vectors)
-    counts = placed.groupBy("cell").count().toPandas()
-    sizes = np.zeros(len(index.left) * len(index.right))
-    sizes[counts["cell"]] = counts["count"]
-    index = MultiIndex(index.left, index.right, sizes.reshape(len(index.left), -1))
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double, compared long")
+    index, placed = build_index(vectors, neighbours)
     shared = spark.sparkContext.broadcast(index)
 
-    asked = usable_vectors(queries, key, vector)
-    slices = -(-asked.count() // BLOCK_QUERIES)
-    blocks = int(-(-sizes.sum() // BLOCK_VECTORS))
-    # neighbouring cells share a block; the share of a hot cell beyond one block goes to the next ones
-    before = F.element_at(F.lit((np.cumsum(sizes) - sizes).tolist()), (F.col("cell") + 1).cast("int"))
-    size = F.element_at(F.lit(sizes.tolist()), (F.col("cell") + 1).cast("int"))
-    place = before + F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20) * size
-    lists = (placed.withColumn("block", F.floor(place / BLOCK_VECTORS))
-             .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(max(slices, 1) - 1)))))
-
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        total = known.sizes.sum()
+    def to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Number the block of each vector; a cell beyond one block goes on in the next ones."""
+        before = shared.value.first_blocks()
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_VECTORS):
-                part = batch.slice(start, BLOCK_VECTORS)
-                pairs = zip(*known.distances(_matrix(part.column(1).to_numpy(zero_copy_only=False))))
-                reach = [known.reach(left, right, max(total * VISITED_SHARE, neighbours + 1)) for left, right in pairs]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(reach, pa.float64())], names=["id", "vector", "reach"])
+            cell = batch["cell"].to_numpy()
+            place = before[cell] + batch["spread"].to_numpy() * shared.value.sizes[cell]
+            yield batch.drop(columns="spread").assign(block=(place // BLOCK_VECTORS).astype(np.int64))
 
-    planned = (asked.mapInArrow(plan, "id long, vector array<double>, reach double")
-               .withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(max(slices, 1))).cast("int"))
-               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
+    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Walk the cells of each query and list the blocks that hold them."""
+        known, before = shared.value, shared.value.first_blocks()
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_VECTORS):
+                part, rows = batch.iloc[start : start + BLOCK_VECTORS], []
+                for left, right in zip(*known.distances(_matrix(part["vector"]))):
+                    cells, reach = known.visit(left, right)
+                    first, last = before[cells] // BLOCK_VECTORS, (before[cells] + known.sizes[cells] - 1) // BLOCK_VECTORS
+                    wide = [np.arange(a, b + 1) for a, b in zip(first[last > first], last[last > first])]
+                    rows.append((reach, int(known.sizes[cells].sum()), np.unique(np.concatenate([first, *wide]))))
+                yield part.assign(reach=[r[0] for r in rows], compared=[r[1] for r in rows], blocks=[r[2] for r in rows])
+
+    spread = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20)
+    in_blocks = placed.withColumn("spread", spread).mapInPandas(to_blocks, f"{_PLACED}, block long")
+    planned = saved(usable_vectors(queries, key, vector)
+                    .mapInPandas(plan, "id long, vector array<double>, reach double, compared long, blocks array<long>"))
+    visits = planned.select("id", F.explode("blocks").alias("block"))
+    slices = bounded_broadcast(saved(visits.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("slices"))))
+    lists = (in_blocks.join(slices, "block")
+             .withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).drop("slices"))
+    asked = (planned.withColumn("block", F.explode("blocks")).drop("blocks").join(slices, "block")
+             .withColumn("slice", F.pmod(F.xxhash64("id"), "slices")).drop("slices"))
 
     def rank(near: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        """Compare each query with the vectors of its cells in one block."""
         known, found = shared.value, []
         if len(near) and len(wanted):
-            ids, points, cells = near["id"].to_numpy(), _matrix(near["vector"]), near["cell"].to_numpy()
-            for start in range(0, len(wanted), 256):
-                part = wanted.iloc[start : start + 256]
+            near = near.sort_values("cell", kind="stable")
+            ids, points = near["id"].to_numpy(), _matrix(near["vector"])
+            cells, starts = np.unique(near["cell"].to_numpy(), return_index=True)
+            stops = np.append(starts[1:], len(ids))
+            for start in range(0, len(wanted), 512):
+                part = wanted.iloc[start : start + 512]
                 asked_for = _matrix(part["vector"])
                 left, right = known.distances(asked_for)
-                visited = (left[:, :, None] + right[:, None, :]).reshape(len(part), -1) <= part["reach"].to_numpy()[:, None] + 1e-9
-                scores = np.where(visited[:, cells] & (ids != part["id"].to_numpy()[:, None]), asked_for @ points.T, -np.inf)
-                for query, row, vector_ in zip(part["id"], scores, asked_for):
+                visited = (left[:, cells // len(known.right)] + right[:, cells % len(known.right)]
+                           <= part["reach"].to_numpy()[:, None] + 1e-9)
+                scores = np.full((len(part), len(ids)), -np.inf)
+                for k in np.flatnonzero(visited.any(axis=0)):
+                    rows = np.flatnonzero(visited[:, k])
+                    scores[rows, starts[k] : stops[k]] = asked_for[rows] @ points[starts[k] : stops[k]].T
+                scores[ids == part["id"].to_numpy()[:, None]] = -np.inf
+                for query, compared, row, vector_ in zip(part["id"], part["compared"], scores, asked_for):
                     own, exact = _best(row, ids, points, vector_, neighbours)
-                    found.append(pd.DataFrame({"query_id": query, "vec_id": own, "score": exact}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                    found.append(pd.DataFrame({"query_id": query, "vec_id": own, "score": exact, "compared": compared}))
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "compared": []})
 
-    found = (lists.groupBy("slice", "block").cogroup(planned.groupBy("slice", "block"))
-             .applyInPandas(rank, "query_id long, vec_id long, score double"))
+    found = (lists.groupBy("slice", "block").cogroup(asked.groupBy("slice", "block"))
+             .applyInPandas(rank, "query_id long, vec_id long, score double, compared long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
-            .select("query_id", "rank", "vec_id", "score"))
+            .select("query_id", "rank", "vec_id", "score", "compared"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
