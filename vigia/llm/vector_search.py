@@ -258,8 +258,9 @@ def search(table: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
                 scores[ids == part["id"].to_numpy()[:, None]] = -np.inf
                 for query, compared, row, vector_ in zip(part["id"], part["compared"], scores, asked_for):
                     own, exact = _best(row, ids, points, vector_, neighbours)
-                    found.append(pd.DataFrame({"query_id": query, "vec_id": own, "score": exact, "compared": compared}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": [], "compared": []})
+                    found.append((np.full(len(own), query), own, exact, np.full(len(own), compared)))
+        columns = [np.concatenate(values) for values in zip(*found)] or [[]] * 4
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score", "compared"), columns)))
 
     found = (lists.groupBy("slice", "block").cogroup(asked.groupBy("slice", "block"))
              .applyInPandas(rank, "query_id long, vec_id long, score double, compared long"))
