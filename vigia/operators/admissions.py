@@ -107,6 +107,18 @@ def daily_counts(records: DataFrame, dim: DataFrame) -> DataFrame:
     return finish_counts(partial_counts(records), dim)
 
 
+def cases_and_base(admissions: DataFrame, dim: DataFrame, disease: str | Iterable[str],
+                   start: DateLike, end: DateLike) -> DataFrame:
+    """Per municipality with admissions in range: those of the disease group (``cases``)
+    and those of any diagnosis, null included (``base``)."""
+    dated = filter_date_range(admissions.where(F.col("munic_res").isNotNull()), start, end)
+    matches = fa.diagnosis_matches(fa.principal_diagnosis(F.col("diag_princ")), fa.disease_prefixes(disease))
+    partial = dated.groupBy(residence_code(F.col("munic_res")).alias("res_key")).agg(
+        F.count_if(matches).alias("cases"), F.count("*").alias("base"))
+    return (partial.join(bounded_broadcast(residence_keys(dim)), "res_key").groupBy("codigo_ibge")
+            .agg(F.sum("cases").alias("cases"), F.sum("base").alias("base")))
+
+
 def municipality_states(dim: DataFrame) -> DataFrame:
     """One row per municipality code with its state (the first, if several)."""
     return dim.groupBy("codigo_ibge").agg(F.min("abbrev_state").alias("uf"))

@@ -16,7 +16,10 @@ from vigia.functions import admissions as fa
 from vigia.functions.codes import state_of
 from vigia.operators import admissions as ops
 from vigia.operators.calendar import DateLike, as_date, check_range
+from vigia.operators.clusters import spatial_clusters
 from vigia.operators.nowcast import monthly_nowcast
+from vigia.operators.stored import saved
+from vigia.plans.regions import centroids
 from vigia.session import output_dir
 from vigia.sources.admissions import read_admissions
 from vigia.sources.admissions import scan_admissions as scan
@@ -206,3 +209,19 @@ def admissions_nowcast(spark: SparkSession, tables_dir: str, disease: str | Iter
     last = as_date(as_of) if as_of else dated.agg(F.max("date")).first()[0]
     records = ops.filter_diagnosis(dated.where("date IS NOT NULL"), disease)
     return monthly_nowcast(records, last or dt.date.min)
+
+
+def admission_clusters(spark: SparkSession, tables_dir: str, disease: str | Iterable[str] = DEFAULT_DISEASE,
+                       start: DateLike = PANEL_START, end: DateLike = PANEL_END,
+                       replicas: int = 99, seed: int = 0) -> DataFrame:
+    """Groups of nearby municipalities with more admissions of a disease group than chance explains.
+
+    Expected are as many as the municipality's share of all admissions.  Municipalities
+    without a centroid take no part.
+    """
+    adm, muni = _inputs(spark, tables_dir)
+    check_range(start, end)
+    counts = ops.cases_and_base(adm, build_dim(muni), disease, start, end)
+    places = centroids(spark, tables_dir).where("lon IS NOT NULL AND lat IS NOT NULL")
+    towns = places.join(counts, "codigo_ibge", "left").fillna(0, ["cases", "base"])
+    return spatial_clusters(saved(towns), replicas, seed)
