@@ -69,6 +69,18 @@ def test_archives_round_trip(spark, tmp_path):
     assert captures[4].refers_to == captures[1].record_id and captures[4].request is not None
 
 
+def test_archive_of_repeated_pages_and_missing_ids(spark, tmp_path):
+    rows = [(1, "a", "x")] * 3 + [(1, "a", "y"), (2, "b", "x"), (2, "b", "x"), (None, "c", "x"), (None, "d", "z"), (None, "d", "w"), (3, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = web_archive.archive_pages(spark, str(tmp_path)).collect()
+    digests = {base64.b32encode(hashlib.sha1(b.encode()).digest()).decode(): b for b in ("x", "y", "z", "w", "")}
+    found = sorted((r.page_id or 0, digests[r.payload_digest], r.record_type, r.refers_to, r.payload_bytes) for r in got)
+    assert found == sorted([(1, "x", "response", None, 1)] * 3 + [(1, "y", "response", None, 1)] + [(2, "x", "revisit", 1, 1)] * 2
+                           + [(0, "x", "revisit", 1, 1), (0, "z", "response", None, 1), (0, "w", "response", None, 1), (3, "", "response", None, 0)])
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(str(tmp_path / "none" / "pages.parquet"))
+    assert web_archive.archive_pages(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_url_parts_rules_and_classifier(spark):
     urls = [None, "no scheme", "HTTP://A.Example.NET/en/1?x", "http://example.net", "http://example.net/fr", "https://badnet/x",
             "ftp://x.ORG/fr/a#b", "http://y.example.com?q=/de/", "http://mega-casino.example.com/slots", "http://school.example.com/en/4"]

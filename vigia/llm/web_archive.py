@@ -39,9 +39,10 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _record_id(kind: str, page: Column) -> Column:
-    """A name-based identifier: the same for every attempt to write a record."""
-    digest = F.md5(F.concat_ws("|", F.lit(kind), page.cast("string")).cast("binary"))
+def _record_id(kind: str, page: Column, url: Column, digest: Column) -> Column:
+    """A name-based identifier: the same for every attempt to write a record, and for rows that repeat wholly."""
+    name = [F.coalesce(part.cast("string"), F.lit("-")) for part in (page, digest, url)]
+    digest = F.md5(F.concat_ws("|", F.lit(kind), *name).cast("binary"))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
@@ -57,39 +58,43 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     """Write one capture per row to gzipped archives under ``path``.
 
     Of rows with equal payloads of at least ``revisit_bytes``, the one with the smallest
-    key is stored and the others refer to it.  A null payload is an empty one; control
-    characters and spaces of a URL are dropped.
+    key is stored and the others refer to it; rows that share this smallest key are all
+    stored, and rows without a key come last.  A null payload is an empty one; control
+    characters and spaces of a URL are dropped.  Rows are dealt to archives by their bytes.
     """
     plain = pages.select(F.col(key).cast("long").alias("page"), F.col(url).alias("url"),
                          F.coalesce(F.col(payload), F.lit("")).alias("body"))
-    digest = payload_digest(F.col("body").cast("binary"))
-    sums = saved(plain.where(F.octet_length("body") >= revisit_bytes)
-                 .select("page", F.unhex(F.sha1(F.col("body").cast("binary"))).alias("digest")))
-    firsts = sums.groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = sums.join(firsts, "digest").where("page != first").select("page", "first")
-    rows = plain.withColumn("digest", digest).join(bounded_broadcast(revisits), "page", "left")
+    plain = plain.withColumn("digest", payload_digest(F.col("body").cast("binary")))
+    sums = saved(plain.where(F.octet_length("body") >= revisit_bytes).select("page", "url", "digest"))
+    firsts = sums.groupBy("digest").agg(
+        F.min(F.struct(F.col("page").isNull().alias("unknown"), "page", "url")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    revisits = (sums.select("page", "digest").distinct().join(firsts.drop("n"), "digest").where("NOT page <=> first.page")
+                .select(F.col("page").alias("later"), F.col("digest").alias("known"), "first"))
+    rows = (plain.join(bounded_broadcast(revisits), F.col("page").eqNullSafe(F.col("later")) & (F.col("digest") == F.col("known")), "left")
+            .hint("rebalance", "digest", "page"))
 
     now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     stored = F.col("first").isNull()
-    own = _record_id("response", F.col("page"))
+    names = F.col("page"), F.col("url"), F.col("digest")
+    own = _record_id("response", *names)
     uri = F.regexp_replace("url", r"[\x00-\x20\x7F]", "")
     http = F.lit("HTTP/1.1 200 OK" + _END + "Content-Type: text/html; charset=utf-8" + _END * 2)
     response = _record({
         "WARC-Type": F.when(stored, "response").otherwise("revisit"), "WARC-Record-ID": own, "WARC-Date": now,
         "WARC-Target-URI": uri, "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
-        "WARC-Refers-To": F.when(~stored, _record_id("response", F.col("first"))),
+        "WARC-Refers-To": F.when(~stored, _record_id("response", F.col("first.page"), F.col("first.url"), F.col("digest"))),
         "WARC-Profile": F.when(~stored, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         "Content-Type": F.lit("application/http; msgtype=response"),
     }, F.when(stored, F.concat(http, "body")).otherwise(http))
     target = F.concat(F.lit("GET "), F.coalesce(uri, F.lit("/")), F.lit(" HTTP/1.1" + _END * 2))
     request = _record({
-        "WARC-Type": F.lit("request"), "WARC-Record-ID": _record_id("request", F.col("page")), "WARC-Date": now,
+        "WARC-Type": F.lit("request"), "WARC-Record-ID": _record_id("request", *names), "WARC-Date": now,
         "WARC-Target-URI": uri, "WARC-Concurrent-To": own, "Content-Type": F.lit("application/http; msgtype=request"),
     }, target)
     metadata = _record({
-        "WARC-Type": F.lit("metadata"), "WARC-Record-ID": _record_id("metadata", F.col("page")), "WARC-Date": now,
+        "WARC-Type": F.lit("metadata"), "WARC-Record-ID": _record_id("metadata", *names), "WARC-Date": now,
         "WARC-Target-URI": uri, "WARC-Concurrent-To": own, "Content-Type": F.lit("application/warc-fields"),
-    }, F.concat(F.lit("page-id: "), F.col("page").cast("string"), F.lit(_END)))
+    }, F.concat(F.lit("page-id: "), F.coalesce(F.col("page").cast("string"), F.lit("")), F.lit(_END)))
     (rows.select(F.concat_ws(_END * 2, request, response, metadata).alias("value"))
      .write.option("lineSep", _END * 2).option("compression", "gzip").option("maxRecordsPerFile", FILE_CAPTURES).text(path))
 
@@ -171,11 +176,11 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page, read the archives back and report each capture's payload and record type."""
     path = output_dir(spark, "web_archive")
     write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), path)
-    page = F.col("metadata.fields")["page-id"].cast("long")
+    page = F.expr("try_cast(metadata.fields['page-id'] AS long)")
     captures = assemble_captures(saved(read_records(spark, path, payloads=False))).select(
         page.alias("page_id"), "record_id", "record_type", "refers_to", "payload_digest", "payload_bytes")
-    stored = captures.where("record_type = 'response'").select(
-        F.col("record_id").alias("stored_in"), F.col("page_id").alias("first_page"), F.col("payload_bytes").alias("first_bytes"))
+    stored = captures.where("record_type = 'response'").groupBy(F.col("record_id").alias("stored_in")).agg(
+        F.min("page_id").alias("first_page"), F.min("payload_bytes").alias("first_bytes"))
     # a response is stored in itself, so the join has no common key for all of them
     return captures.withColumn("stored_in", F.coalesce("refers_to", "record_id")).join(stored, "stored_in", "left").select(
         "page_id", F.coalesce("first_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type",
