@@ -97,7 +97,7 @@ def test_indices_alone_keep_only_index_columns(spark, small):
 
 def test_indices_follow_from_stored_rows_in_one_pass_over_each_series(spark, small):
     """Separate passes joined together make a plan that takes more memory than the data."""
-    _, _, days = weather.serving_daily(spark, small, D1, D2)
-    assert not days.inputFiles()
+    _, serving, days = weather.serving_daily(spark, small, D1, D2)
+    assert not serving.inputFiles() and not days.inputFiles()
     plan = weather.station_indices(days)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 3  # thresholds of hot and of cold days, monthly fits
