@@ -64,6 +64,15 @@ def test_texts_in_no_known_language_go(spark, small):
     assert {r.doc_id for r in table.select("doc_id").collect()} - kept == set(range(-6, 0))
 
 
+def test_every_labelled_text_shows_how_near_texts_are(spark):
+    words = ("zu und der nicht mit auf".split(), "the and with not from this".split())
+    few = docs(spark, [" ".join(prose(i, 4, words[i % 2])) for i in range(20)], lang=["de", "en"] * 10)
+    many = few.crossJoin(spark.range(2_000).select()).repartition(4)
+    profiles = language_id.fit_profiles(few)
+    wanted = language_id.least_nearness(few, profiles)
+    assert language_id.least_nearness(many, profiles) == [(name, size, pytest.approx(least)) for name, size, least in wanted]
+
+
 def test_toxicity_learns_marked_expressions(spark):
     # "zorgbat" is a made-up insult
     texts = [" ".join(prose(i, 40) + (["zorgbat" + "xyz"[i % 3]] if i % 4 == 0 else []) + prose(500 + i, 40)) for i in range(200)]

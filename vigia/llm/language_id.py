@@ -23,8 +23,6 @@ from vigia.llm.text_bytes import SPACE, Tally, TextSlice, endings, slices
 #: N-grams a profile holds, in a language and in a document.
 PROFILE_GRAMS = 400
 UNDETERMINED = "und"
-#: Labelled texts that show how near to a profile texts of each length are.
-JUDGED_TEXTS = 20_000
 
 _DIGITS = np.zeros(256, bool)
 _DIGITS[ord("0") : ord("9") + 1] = True
@@ -177,12 +175,11 @@ def least_nearness(labelled: DataFrame, profiles: LanguageProfiles, text: str =
     """By language and size class, the nearness under which a text lies clearly below the labelled ones.
 
     That is half their mean, or four standard deviations below it if this is less, as in
-    very short texts.  Beginnings of longer texts stand for short ones, and a size class
-    without texts takes the value of the one below.
+    very short texts.  Every labelled text counts; beginnings of longer texts stand for
+    short ones, and a size class without texts takes the value of the one below.
     """
-    share = min(1.0, JUDGED_TEXTS / max(labelled.count(), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000).where(F.length(text) > 0)
-    heads = (chosen.select(F.col(text).alias("whole"), F.explode(F.sequence(F.lit(0), _size_class(F.col(text)))).alias("size"))
+    sizes = F.explode(F.sequence(F.lit(0), _size_class(F.col(text)))).alias("size")
+    heads = (labelled.where(F.length(text) > 0).select(F.col(text).alias("whole"), sizes)
              .select("size", F.expr("substring(whole, 1, shiftleft(1, size))").alias("head")))
     found = (identify(heads, profiles, "head", "language", "nearness").where("nearness > 0").groupBy("language", "size")
              .agg(F.least(F.avg("nearness") / 2, F.avg("nearness") - 4 * F.stddev_pop("nearness")).alias("least")).collect())
