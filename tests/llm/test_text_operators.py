@@ -270,3 +270,11 @@ def test_tokens_equal_the_library(spark, tokenizer):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert row.token_ids == " ".join(map(str, ids)) and row.n_tokens == len(ids)
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_words_of_any_length_merge_alike():
+    with open(bpe.default_tokenizer(), encoding="utf-8") as file:
+        encoder = bpe.WordEndTokenizer(file.read())
+    words = ["a" * n for n in range(1, 60)] + ["==" * n for n in range(1, 30)] + prose(3, 500) + prose(4, 500, "aaab")
+    wanted = [encoder._merge_by_places([w])[0] for w in words]
+    assert encoder.encode_words(words) == wanted

@@ -34,7 +34,8 @@ def with_arrow_columns(df: DataFrame, source: str, fields: str,
     Every other column passes through unchanged, so no join back is needed.  A
     column of ``df`` with the name of a computed one is replaced.  ``compute`` sees
     about ``size`` bytes of text at a time.  It also gets the columns named in
-    ``beside``, which the result leaves out.  ``finish`` runs at the end of each task.
+    ``beside``, which the result leaves out.  ``finish`` runs at the end of each task,
+    which also gives back the memory that Arrow holds in reserve.
     """
     added = StructType.fromDDL(fields)
     new = {f.name.lower() for f in added}
@@ -50,5 +51,6 @@ def with_arrow_columns(df: DataFrame, source: str, fields: str,
                     yield pa.RecordBatch.from_arrays(columns + computed, names=carried + added.names)
         finally:
             finish()
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)

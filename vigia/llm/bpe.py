@@ -1,9 +1,9 @@
 """Byte-pair encoding of whole texts with a tokenizer file that marks word ends.
 
 Words repeat, so a task encodes each new word of a chunk once.  All new words are
-merged together: an index maps every adjacent pair to its places, the active pair of
-the lowest rank is merged at all its places, and the pairs around them change their
-entries.  Encodings of frequent words stay in a bounded memory of the task.
+merged together, in rounds: each word merges its pair of the lowest rank.  Long words
+would take many rounds; for them an index maps every adjacent pair to its places.
+Encodings of frequent words stay in a bounded memory of the task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,11 @@ ENTRY_BYTES = 330
 #: Bytes of text encoded together: as Python strings they take many times that.
 TOGETHER_BYTES = 1 << 21
 
+#: Bytes of the longest word that is merged in rounds.
+SHORT_WORD = 48
+#: Stands after every rank for two neighbours that don't merge.
+NO_PAIR = np.iinfo(np.int64).max
+
 #: Control characters that Python splits at and the tokenizer doesn't.
 _RARE_SPACES = regex.compile("[\x1c-\x1f]")
 
@@ -66,6 +72,10 @@ class WordEndTokenizer:
         self.remembered = 0
         self.units = {chr(b): ids[u] for b, u in enumerate(self.letters)}
         self.last_units = {chr(b): ids[u + self.suffix] for b, u in enumerate(self.letters)}
+        self.unit_ids, self.last_ids = (np.array(list(u.values()), np.int64) for u in (self.units, self.last_units))
+        pairs = np.array([(-1, NO_PAIR), *sorted(self.merges.items())], np.int64)
+        self.pairs, self.ranks = pairs[:, 0].copy(), pairs[:, 1].copy()
+        self.numerals = {i: str(i) for i in self.tokens}
 
     def normalize(self, text: str) -> str:
         """Composed characters, lower case one by one (a final sigma is no exception)."""
@@ -74,6 +84,56 @@ class WordEndTokenizer:
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def encode_words(self, words: Iterable[str]) -> list[list[int]]:
+        """Token ids of each word."""
+        words = list(words)
+        coded = [word.encode() for word in words]
+        encoded = self._merge_in_rounds([c if len(c) <= SHORT_WORD else b"" for c in coded])
+        long = [i for i, c in enumerate(coded) if len(c) > SHORT_WORD]
+        for i, ids in zip(long, self._merge_by_places([words[i] for i in long])):
+            encoded[i] = ids
+        return encoded
+
+    def _ranks(self, symbols: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank and result of the pairs that begin at the places ``at``, ``NO_PAIR`` where none merges."""
+        following = np.minimum(at + 1, len(symbols) - 1)
+        pair = symbols[at] << 32 | symbols[following]
+        row = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        merges = (self.pairs[row] == pair) & (word[at] == word[following]) & (at < following)
+        return np.where(merges, self.ranks[row], NO_PAIR)
+
+    def _merge_in_rounds(self, words: list[bytes]) -> list[list[int]]:
+        """Token ids of each word: in every round all words merge their pair of the lowest rank."""
+        lengths = np.array([len(w) for w in words], np.int64)
+        data = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum(lengths)[lengths > 0] - 1
+        symbols, word = self.unit_ids[data], np.repeat(np.arange(len(words)), lengths)
+        symbols[ends] = self.last_ids[data[ends]]
+        found = self._ranks(symbols, word, np.arange(len(symbols)))
+        finished = []
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(found, starts), np.diff(starts, append=len(word)))
+            active = lowest < NO_PAIR
+            finished.append((word[~active], symbols[~active]))
+            symbols, word, found, lowest = symbols[active], word[active], found[active], lowest[active]
+            at = np.flatnonzero(found == lowest)
+            # of pairs that overlap, as in three equal letters, every other one merges
+            place = np.arange(len(at))
+            run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, place, 0))
+            at = at[(place - run) % 2 == 0]
+            symbols[at] = found[at] & 0xFFFFFFFF
+            kept = np.ones(len(symbols), bool)
+            kept[at + 1] = False
+            at = np.cumsum(kept)[at] - 1
+            symbols, word, found = symbols[kept], word[kept], found[kept]
+            changed = np.concatenate((at, at[at > 0] - 1))
+            found[changed] = self._ranks(symbols, word, changed)
+        owner, ids = (np.concatenate([f[k] for f in finished] or [np.zeros(0, np.int64)]) for k in (0, 1))
+        ids = ids[np.argsort(owner, kind="stable")].tolist()
+        bounds = [0, *np.cumsum(np.bincount(owner, minlength=len(words))).tolist()]
+        return [ids[first:last] for first, last in zip(bounds, bounds[1:])]
+
+    def _merge_by_places(self, words: list[str]) -> list[list[int]]:
         """Token ids of each word, all words merged through one index of pair places."""
         symbols: list[int] = []
         before: list[int] = []
@@ -159,7 +219,8 @@ class WordEndTokenizer:
         self.memory |= {c: self.earlier[c] for c in known}
         new = {c: self._split(c) for c in absent - known}
         words = list({w for found in new.values() for w in found if w not in self.special})
-        encoded = {w: (" ".join(map(str, ids)), self.decode(ids)) for w, ids in zip(words, self.encode_words(words))}
+        encoded = {w: (" ".join([self.numerals[i] for i in ids]), self.decode(ids))
+                   for w, ids in zip(words, self.encode_words(words))}
         encoded |= {w: (str(i), w) for w, i in self.special.items()}
         for chunk, found in new.items():
             if len(found) == 1:
