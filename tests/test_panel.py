@@ -101,3 +101,10 @@ def test_indices_follow_from_stored_rows_in_one_pass_over_each_series(spark, sma
     assert not serving.inputFiles() and not days.inputFiles()
     plan = weather.station_indices(days)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 3  # thresholds of hot and of cold days, monthly fits
+
+
+def test_station_days_are_read_once_for_weather_and_indices(spark, small, monkeypatch):
+    calls, read = [], weather.serving_daily
+    monkeypatch.setattr(weather, "serving_daily", lambda *range_: calls.append(range_) or read(*range_))
+    tables = dict(plans.source_tables(spark, small, ["weather", "indices"], D1, D2))
+    assert len(calls) == 1 and all(table.count() > 0 for table in tables.values())
