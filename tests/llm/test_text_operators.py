@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vigia.llm import benchmark_overlap, bpe, language_id, near_duplicates, toxicity
+from vigia.llm.arrow_columns import text_chunks
+from vigia.llm.text_bytes import Tally, slices
 from vigia.operators.components import connected_components
 
 ODD_TEXTS = [None, "", "  \n", "!!! 123", "x", "É é", "word " * 30_000]
@@ -246,6 +250,57 @@ def test_encoder_keeps_nothing_after_a_task(tokenizer, monkeypatch):
     assert not encoder.memory and not encoder.earlier
 
 
+def traced_peak(work) -> float:
+    """MB that Python and numpy hold at most while ``work`` runs."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_columns_need_little_memory():
+    texts = pa.array([" ".join(prose(k, 500)) for k in range(2000)])
+    assert texts.nbytes > 6_000_000
+
+    def count_grams():
+        tally = Tally()
+        for piece in slices(texts):
+            tally.add(language_id._grams(piece).ravel())
+
+    def make_shingles():
+        for piece in slices(texts):
+            for _ in near_duplicates._shingles(piece):
+                pass
+
+    assert traced_peak(count_grams) < 40
+    assert traced_peak(make_shingles) < 40
+
+
+def test_encoder_needs_little_memory(tokenizer):
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = bpe.WordEndTokenizer(file.read())
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(prose(k, 500)) for k in range(600)]})
+
+    def encode():
+        for part in text_chunks(batch, "text", bpe.TOGETHER_BYTES):
+            for _ in encoder.encode(part.column(0).to_pylist()):
+                pass
+
+    assert traced_peak(encode) < 60
+
+
+def test_merged_counts_are_handed_on_when_many_are_left():
+    tally = Tally(limit=100)
+    for _ in range(50):
+        tally.add(np.arange(40))
+    assert not tally.full and tally.take()[1].tolist() == [50] * 40
+    tally.add(np.arange(120))
+    assert tally.full and len(tally.take()[0]) == 120
+    assert not tally.full and len(tally.take()[0]) == 0
+
+
 def test_short_benchmark_passages(spark):
     items = ["水在多少度沸腾？", "日本の首都はどこですか", "你好吗", "What is 2+2?", "Who am I", "", "?!", None]
     texts = ["前面的话。水在多少度沸腾？后面的话", "x 日本の首都はどこですか。", "他说你好吗然后走了", "so, what is 2 2", "what is 2+23",

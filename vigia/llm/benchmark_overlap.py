@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.llm.arrow_columns import text_chunks
-from vigia.llm.text_bytes import SLICE_BYTES, SPACE, TextSlice, mix, slices
+from vigia.llm.text_bytes import SPACE, TextSlice, mix, slices
 
 Q = 8
 #: Edits allowed, as a share of a passage's bytes.
 EDIT_SHARE = 0.1
 #: Passages whose index is sent to the tasks at once; more are searched block after block.
 BLOCK_ITEMS = 20_000
+#: Bytes of text searched together for up to 2,000 passages, fewer for more.
+SEARCHED_BYTES = 1 << 20
 #: Items shorter than this (folded, in bytes) must stand unchanged, as whole words.
 SHORTEST_ITEM = 3 * Q
 
@@ -260,7 +262,7 @@ def _search_block(documents: DataFrame, index: PassageIndex) -> DataFrame:
             for part in text_chunks(batch, "text"):
                 keys, found = part.column(0), {}
                 # more passages have seeds in a longer slice, and each counts all its q-grams there
-                for piece in slices(part.column(1), max(SLICE_BYTES * 1000 // max(len(known.ids), 1000), 1 << 15)):
+                for piece in slices(part.column(1), max(SEARCHED_BYTES * 2000 // max(len(known.ids), 2000), 1 << 15)):
                     for row, item, start, end, edits in _regions(piece, known):
                         size = len(known.texts[item])
                         # overlapping bands find a region twice

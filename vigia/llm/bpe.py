@@ -26,11 +26,11 @@ from vigia.llm.arrow_columns import with_arrow_columns
 
 #: Bytes of encodings that a task remembers, about; those not met since the last so many
 #: go first, so up to twice as many are held.  Nothing stays when the task ends.
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 16 << 20
 #: What Python adds to the letters of one remembered chunk, its ids and its decoded text.
 ENTRY_BYTES = 330
 #: Bytes of text encoded together: as Python strings they take many times that.
-TOGETHER_BYTES = 1 << 21
+TOGETHER_BYTES = 1 << 19
 
 #: Bytes of the longest word that is merged in rounds.
 SHORT_WORD = 48

@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 SPACE = 32
-#: Bytes that one slice of a batch holds at most, a single longer text apart.
-SLICE_BYTES = 1 << 21
+#: Bytes that one slice of a batch holds at most, a single longer text apart: n-gram work takes some hundred bytes for each.
+SLICE_BYTES = 1 << 18
 
 _FOLD = np.full(256, SPACE, dtype=np.uint8)
 _FOLD[0x80:] = np.arange(0x80, 0x100)
@@ -139,22 +139,22 @@ def word_hashes(piece: TextSlice, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 class Tally:
-    """Counts per integer key, kept merged; ``full`` says when a task should hand its counts on."""
+    """Counts per integer key; ``full`` says when a task should hand its counts on.
 
-    def __init__(self, limit: int = 1 << 20):
-        self.limit, self.pending, self.parts = limit, 0, []
+    Once ``limit`` counts have gathered they are merged; if half as many are left, the tally is full.
+    """
+
+    def __init__(self, limit: int = 1 << 19):
+        self.limit, self.pending, self.parts, self.full = limit, 0, [], False
 
     def add(self, keys: np.ndarray) -> None:
         found = np.unique(keys, return_counts=True)
         self.parts.append(found)
         self.pending += len(found[0])
-        if self.pending > 2 * self.limit:
+        if self.pending > self.limit:
             self.parts = [self._merged()]
             self.pending = len(self.parts[0][0])
-
-    @property
-    def full(self) -> bool:
-        return self.pending > self.limit
+            self.full = self.pending > self.limit // 2
 
     def _merged(self) -> tuple[np.ndarray, np.ndarray]:
         keys = np.concatenate([k for k, _ in self.parts])
@@ -169,5 +169,5 @@ class Tally:
         if not self.parts:
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
         merged = self._merged()
-        self.parts, self.pending = [], 0
+        self.parts, self.pending, self.full = [], 0, False
         return merged

@@ -34,7 +34,7 @@ DISCOUNT = 0.75
 #: Bytes of the stretch that a text's peak is averaged over.
 STRETCH = 8
 #: Bytes of text scored together: the work takes some hundred bytes for each.
-SCORED_BYTES = 1 << 19
+SCORED_BYTES = 1 << 18
 #: Log-likelihood ratio from which a word speaks for a toxic text.
 WORD_EVIDENCE = 2.0
 #: Added to the number of words, so that one odd word doesn't decide a short text.
